@@ -22,8 +22,10 @@ def data_dir() -> Path:
 
 
 def table_sets() -> list[str]:
-    """The small table sets every oracle test runs on."""
-    return ["sf0.001", "odd"]
+    """The table sets the comparison tests run on: the small ones by default,
+    or a comma-separated list in TEST_TABLE_SETS (such as 'sf0.01')."""
+    chosen = os.environ.get("TEST_TABLE_SETS")
+    return chosen.split(",") if chosen else ["sf0.001", "odd"]
 
 
 @pytest.fixture(scope="session")
