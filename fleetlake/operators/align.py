@@ -29,13 +29,14 @@ def keyed_distinct(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Copies of a landing share their id and therefore their key, so the rows
     are deduplicated inside the partitioning the alignment join needs: one
-    shuffle per feed serves both the deduplication and the join.
+    shuffle per feed serves both the deduplication and the join, and the
+    deduplication is a hash aggregate over the projected columns.
     """
     cols = list(dict.fromkeys([*KEY, "id", *columns]))
     return (df.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
             .select(*cols)
             .repartition(*KEY)
-            .dropDuplicates([*KEY, "id"]))
+            .distinct())
 
 
 def prefixed(df: DataFrame, feed: Feed) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.geo import ROUTE_COLUMNS, coordinates, has_arrived, route_progr
 from ..functions.rows import distinct_events, keyed_events
 from ..functions.timefns import MICROS_PER_HOUR, bucket_of
 from ..session import bounded_broadcast
-from .sequences import with_previous, with_running_count
+from .sequences import bucketed, consecutive_pairs, run_partials
 
 # The route list is a small fixed dimension; it is broadcast after a size check.
 MAX_ROUTES = 100_000
@@ -93,55 +93,74 @@ def until_arrival(vehicle: DataFrame, devices: DataFrame, routes: DataFrame) ->
     return ev.join(_first_arrivals(ev), "deviceId", "left").where(_before()).select("id", "deviceId", "timestamp")
 
 
+def _dedupe_columns(columns: list[str], key: str = "deviceId") -> list[str]:
+    """Columns that identify a distinct row within a device: copies share an
+    id, and rows without one are told apart by their values."""
+    return [c for c in columns if c != key]
+
+
 def sessions(vehicle: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
              bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Driving sessions per device: a new session starts at a device's first row
-    and after every silence longer than ``gap_seconds``."""
-    ev = keyed_events(vehicle, ["id", "deviceId", "timestamp", "speed"])
-    order = ["timestamp", "id"]
-    bucket = bucket_of("timestamp", bucket_micros)
-    ev = with_previous(ev, ["deviceId"], order, bucket, ["timestamp"])
-    gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    ev = ev.withColumn("starts", ~F.col("has_prev") | (gap > gap_seconds * 1_000_000))
-    ev = with_running_count(ev, ["deviceId"], order, bucket, "starts", "session")
-    return (ev.groupBy("deviceId", "session")
-            .agg(F.min("timestamp").alias("session_start"),
-                 F.max("timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.avg("speed").alias("avg_speed"))
+    and after every silence longer than ``gap_seconds``.
+
+    Runs are numbered inside (device, hour) partitions and stitched across
+    hours through per-hour summaries, then each session's pieces are merged.
+    """
+    cols = ["id", "deviceId", "timestamp", "speed"]
+    ev = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()).select(*cols)
+    ev = bucketed(ev, ["deviceId"], bucket_of("timestamp", bucket_micros), _dedupe_columns(cols))
+    gap = gap_seconds * 1_000_000
+
+    def breaks(prev, cur):
+        return (F.unix_micros(cur["timestamp"]) - F.unix_micros(prev["timestamp"])) > gap
+
+    pieces = run_partials(ev, ["deviceId"], ["timestamp", "id"], ["timestamp"], breaks, [
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count(F.lit(1)).alias("n"),
+        F.sum("speed").alias("speed_sum"), F.count("speed").alias("speed_n")])
+    return (pieces.groupBy("deviceId", "run")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                 F.sum("n").alias("events"), (F.sum("speed_sum") / F.sum("speed_n")).alias("avg_speed"))
             .select("deviceId", "session_start", "session_end", "events", "avg_speed"))
 
 
 def distance_travelled(vehicle: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Planar distance each device covered between consecutive positions."""
-    ev = positioned(keyed_events(vehicle, ["id", "deviceId", "timestamp", "location"]))
-    ev = ev.where(F.col("latitude").isNotNull())
-    ev = with_previous(ev, ["deviceId"], ["timestamp", "id"], bucket_of("timestamp", bucket_micros),
-                       ["latitude", "longitude"])
-    step = F.coalesce(step_length(F.col("latitude"), F.col("longitude"),
-                                  F.col("prev_latitude"), F.col("prev_longitude")), F.lit(0.0))
-    return (ev.groupBy("deviceId")
-            .agg(F.count(F.lit(1)).alias("positions"),
-                 F.sum(step).alias("distance_deg"),
-                 F.min("timestamp").alias("first_ts"),
-                 F.max("timestamp").alias("last_ts")))
+    """Planar distance each device covered between consecutive positions.
+
+    Steps inside an hour are summed in the (device, hour) window; the step
+    across each hour border is taken between per-hour summaries.
+    """
+    cols = ["id", "deviceId", "timestamp", "location"]
+    ev = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()).select(*cols)
+    ev = positioned(ev).where(F.col("latitude").isNotNull())
+    ev = bucketed(ev, ["deviceId"], bucket_of("timestamp", bucket_micros), _dedupe_columns(cols))
+
+    def step(prev, cur):
+        return step_length(cur["latitude"], cur["longitude"], prev["latitude"], prev["longitude"])
+
+    steps = consecutive_pairs(ev, ["deviceId"], ["timestamp", "id"], ["latitude", "longitude"], step)
+    spans = ev.groupBy("deviceId").agg(F.count(F.lit(1)).alias("positions"),
+                                       F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    return spans.join(steps, "deviceId").select("deviceId", "positions", F.col("steps_sum").alias("distance_deg"),
+                                                "first_ts", "last_ts")
 
 
 def camera_passages(traffic: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Runs of consecutive sightings of a device by the same camera."""
-    ev = distinct_events(traffic.where(F.col("deviceId").isNotNull() & F.col("cameraId").isNotNull()
-                                       & F.col("timestamp").isNotNull()),
-                         ["id", "deviceId", "cameraId", "timestamp"])
-    order = ["timestamp", "id"]
-    bucket = bucket_of("timestamp", bucket_micros)
-    ev = with_previous(ev, ["deviceId"], order, bucket, ["cameraId"])
-    ev = ev.withColumn("starts", ~F.col("has_prev") | (F.col("cameraId") != F.col("prev_cameraId")))
-    ev = with_running_count(ev, ["deviceId"], order, bucket, "starts", "seq")
-    return (ev.groupBy("deviceId", "seq")
-            .agg(F.first("cameraId").alias("cameraId"),
-                 F.min("timestamp").alias("first_ts"),
-                 F.max("timestamp").alias("last_ts"),
-                 F.count(F.lit(1)).alias("sightings"))
+    cols = ["id", "deviceId", "cameraId", "timestamp"]
+    ev = traffic.where(F.col("deviceId").isNotNull() & F.col("cameraId").isNotNull()
+                       & F.col("timestamp").isNotNull()).select(*cols)
+    ev = bucketed(ev, ["deviceId"], bucket_of("timestamp", bucket_micros), _dedupe_columns(cols))
+
+    def breaks(prev, cur):
+        return cur["cameraId"] != prev["cameraId"]
+
+    pieces = run_partials(ev, ["deviceId"], ["timestamp", "id"], ["cameraId"], breaks, [
+        F.first("cameraId").alias("camera"), F.min("timestamp").alias("start"), F.max("timestamp").alias("end"),
+        F.count(F.lit(1)).alias("n")], run="seq")
+    return (pieces.groupBy("deviceId", "seq")
+            .agg(F.first("camera").alias("cameraId"), F.min("start").alias("first_ts"),
+                 F.max("end").alias("last_ts"), F.sum("n").alias("sightings"))
             .select("deviceId", F.col("seq").cast("int").alias("seq"), "cameraId", "first_ts", "last_ts",
                     "sightings"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..feeds import COMMON_SCHEMA, FEEDS, TOPICS, Feed
 from ..functions.payloads import decode, has_unknown_field, is_json_object, parse_payload, payload_fault, payload_text
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between
-from .sequences import with_running_max_before
+from .sequences import bucketed, with_running_max_before
 
 FAULTS = ("unparseable", "missing_field", "bad_type")
 
@@ -153,8 +153,8 @@ def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: i
     ev = (messages.where(F.col("topic").isin(*TOPICS))
           .select("topic", "partition", "offset", F.col("timestamp").alias("sent_at"),
                   common["timestamp"].alias("event_ts")))
-    ev = with_running_max_before(ev, ["topic"], ["sent_at", "partition", "offset"],
-                                 bucket_of("sent_at", bucket_seconds * MICROS_PER_SECOND), "event_ts", "high_mark")
+    ev = bucketed(ev, ["topic"], bucket_of("sent_at", bucket_seconds * MICROS_PER_SECOND))
+    ev = with_running_max_before(ev, ["topic"], ["sent_at", "partition", "offset"], "event_ts", "high_mark")
     late = (F.col("event_ts").isNotNull() & F.col("high_mark").isNotNull()
             & (F.col("event_ts") < F.col("high_mark") - F.expr(f"INTERVAL {allowed_seconds} SECONDS")))
     return ev.where(late).select("topic", "partition", "offset", "event_ts", "high_mark",

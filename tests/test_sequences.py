@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.timefns import MICROS_PER_HOUR, bucket_of
 from fleetlake.operators import journeys
-from fleetlake.operators.sequences import with_previous, with_running_count, with_running_max_before
+from fleetlake.operators.sequences import (bucketed, consecutive_pairs, run_partials, with_previous,
+                                           with_running_count, with_running_max_before)
 
 from .conftest import data_dir
 from .frames import assert_same_rows
@@ -55,11 +56,11 @@ def _brute(rows):
 
 @pytest.mark.parametrize("width", [60 * 1_000_000, MICROS_PER_HOUR, 10**15])
 def test_scans_match_brute_force(spark, width):
-    df = _df(spark).withColumn("flag", F.coalesce(F.col("v") > 2, F.lit(False)))
-    bucket = bucket_of("ts", width)
-    got = with_previous(df, ["k"], ["ts", "id"], bucket, ["v", "ts"])
-    got = with_running_count(got, ["k"], ["ts", "id"], bucket, "flag", "n")
-    got = with_running_max_before(got, ["k"], ["ts", "id"], bucket, "v", "m")
+    df = bucketed(_df(spark).withColumn("flag", F.coalesce(F.col("v") > 2, F.lit(False))), ["k"],
+                  bucket_of("ts", width))
+    got = with_previous(df, ["k"], ["ts", "id"], ["v", "ts"])
+    got = with_running_count(got, ["k"], ["ts", "id"], "flag", "n")
+    got = with_running_max_before(got, ["k"], ["ts", "id"], "v", "m")
     prev, count, runmax = _brute(_rows())
     for r in got.collect():
         assert (r.prev_v, r.prev_ts) == prev[r.id], r
@@ -67,6 +68,45 @@ def test_scans_match_brute_force(spark, width):
         assert r.m == runmax[r.id], r
 
 
+def _brute_runs(rows, gap):
+    runs = {}
+    for key in {r[0] for r in rows}:
+        rs = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        n, last = 0, None
+        for r in rs:
+            if last is None or (r[1] - last).total_seconds() > gap:
+                n += 1
+            runs.setdefault((key, n), []).append(r)
+            last = r[1]
+    return {k: (min(r[1] for r in v), max(r[1] for r in v), len(v)) for k, v in runs.items()}
+
+
+def _brute_steps(rows):
+    out = {}
+    for key in {r[0] for r in rows}:
+        rs = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        out[key] = sum((b[1] - a[1]).total_seconds() for a, b in zip(rs, rs[1:]))
+    return out
+
+
+@pytest.mark.parametrize("width", [60 * 1_000_000, MICROS_PER_HOUR, 10**15])
+def test_runs_and_pairs_match_brute_force(spark, width):
+    df = bucketed(_df(spark), ["k"], bucket_of("ts", width))
+    pieces = run_partials(df, ["k"], ["ts", "id"], ["ts"],
+                          lambda p, c: (F.unix_micros(c["ts"]) - F.unix_micros(p["ts"])) > 300 * 1_000_000,
+                          [F.min("ts").alias("a"), F.max("ts").alias("b"), F.count(F.lit(1)).alias("n")])
+    merged = pieces.groupBy("k", "run").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.sum("n").alias("n"))
+    got = {(r.k, r.run): (r.a, r.b, r.n) for r in merged.collect()}
+    assert got == _brute_runs(_rows(), 300)
+    steps = consecutive_pairs(df, ["k"], ["ts", "id"], ["ts"],
+                              lambda p, c: (F.unix_micros(c["ts"]) - F.unix_micros(p["ts"])) / 1e6)
+    got = {r.k: r.steps_sum for r in steps.collect()}
+    want = _brute_steps(_rows())
+    assert set(got) == set(want)
+    for k in want:
+        assert abs(got[k] - want[k]) < 1e-6
+
+
 def test_sessions_and_passages_do_not_depend_on_bucket_width(spark):
     root = str(data_dir() / "odd")
     vehicle = spark.read.parquet(f"{root}/vehicle_feed.parquet")
