@@ -36,6 +36,7 @@ def spark(tmp_path_factory):
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
                .config("spark.checkpoint.dir", str(checkpoints))
                .config("spark.driver.memory", "4g")
                .getOrCreate())
