@@ -141,13 +141,16 @@ def late_arrivals(messages: DataFrame, threshold_seconds: int = 120) -> DataFram
                  F.count_if(delay < 0).alias("negative")))
 
 
-def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: int = 60) -> DataFrame:
+def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: int = 60,
+              earlier_marks: DataFrame | None = None) -> DataFrame:
     """Messages whose event time is more than ``allowed_seconds`` behind the
     greatest event time seen earlier on their topic, in arrival order
     (send timestamp, partition, offset).
 
     The running maximum per topic is computed over send-time buckets, so the
-    five topics are not each funnelled through one task.
+    five topics are not each funnelled through one task. ``earlier_marks``
+    (topic, high_mark) carries the marks of messages that arrived before
+    ``messages``, as a stream does from one micro-batch to the next.
     """
     common = parse_payload(payload_text("value"), COMMON_SCHEMA)
     ev = (messages.where(F.col("topic").isin(*TOPICS))
@@ -155,7 +158,19 @@ def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: i
                   common["timestamp"].alias("event_ts")))
     ev = bucketed(ev, ["topic"], bucket_of("sent_at", bucket_seconds * MICROS_PER_SECOND))
     ev = with_running_max_before(ev, ["topic"], ["sent_at", "partition", "offset"], "event_ts", "high_mark")
+    if earlier_marks is not None:
+        # One row per feed topic: a bounded table, broadcast to every task.
+        marks = F.broadcast(earlier_marks.select("topic", F.col("high_mark").alias("_earlier")))
+        ev = (ev.join(marks, "topic", "left")
+              .withColumn("high_mark", F.greatest("high_mark", "_earlier")).drop("_earlier"))
     late = (F.col("event_ts").isNotNull() & F.col("high_mark").isNotNull()
             & (F.col("event_ts") < F.col("high_mark") - F.expr(f"INTERVAL {allowed_seconds} SECONDS")))
     return ev.where(late).select("topic", "partition", "offset", "event_ts", "high_mark",
                                  seconds_between("high_mark", "event_ts").alias("lateness_seconds"))
+
+
+def topic_high_marks(messages: DataFrame) -> DataFrame:
+    """(topic, high_mark): the greatest decoded event time per feed topic."""
+    common = parse_payload(payload_text("value"), COMMON_SCHEMA)
+    return (messages.where(F.col("topic").isin(*TOPICS))
+            .groupBy("topic").agg(F.max(common["timestamp"]).alias("high_mark")))

@@ -16,7 +16,7 @@ from ..feeds import FEEDS, VEHICLE
 from ..session import run_folder
 from ..sources.transport import FileTransport
 from ..streaming import jobs, state
-from ..streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, watch
+from ..streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, start_ingest, watch
 
 AVAILABLE_NOW = {"availableNow": True}
 MESSAGE_LOG = "feed_messages.parquet"
@@ -104,5 +104,14 @@ def stream_incident_state(spark: SparkSession, root: str) -> DataFrame:
         "incidentId", "deviceId", "type", "status", "last_ts", "reports")
 
 
-def lake_layout(root: str) -> LakeLayout:
-    return LakeLayout(root)
+def stream_late_rows_side_output(spark: SparkSession, root: str) -> DataFrame:
+    """Messages far behind their topic's high mark, diverted to a side table
+    while every message lands in the lake."""
+    run = run_folder(spark, "late-rows")
+    transport = message_log(root)
+    queries = start_ingest(spark, transport, f"{run}/lake", FEEDS, AVAILABLE_NOW)
+    queries.append(jobs.late_rows_stream(spark, transport, f"{run}/late_rows", f"{run}/marks",
+                                         f"{run}/checkpoints/late_rows", AVAILABLE_NOW))
+    watch(queries)
+    return spark.read.parquet(f"{run}/late_rows").select(
+        "topic", "partition", "offset", "event_ts", "high_mark", "lateness_seconds")

@@ -138,3 +138,34 @@ def incident_state_stream(spark: SparkSession, transport, state_path: str, check
                    F.size("ids").cast("bigint").alias("reports")))
     return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(state.upsert_sink(state_path)).trigger(**_trigger_kwargs(trigger)).start())
+
+
+def late_rows_stream(spark: SparkSession, transport, side_path: str, marks_path: str, checkpoint: str,
+                     trigger=None, allowed_seconds: int = 120) -> StreamingQuery:
+    """Divert messages arriving more than ``allowed_seconds`` behind their
+    topic's event-time high mark to a side table, batch by batch.
+
+    Each micro-batch reads the marks left by earlier batches (a one-row-per-
+    topic state table), finds its late messages in arrival order, and records
+    its late rows and its new marks under its own batch id, so a replayed
+    batch rewrites exactly what it wrote before. Landing in the lake is left
+    to the ingest queries, which keep every message.
+    """
+    from ..operators.messages import late_rows, topic_high_marks
+    from ..sources import fs
+
+    envelopes = transport.read_stream(spark, list(TOPICS))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = (state.current_state(session, marks_path, ["topic"], before_batch=batch_id)
+                   if fs.has_data(session, marks_path) else None)
+        state.write_changes(late_rows(batch, allowed_seconds, earlier_marks=earlier), side_path, batch_id)
+        marks = topic_high_marks(batch)
+        if earlier is not None:
+            marks = (marks.join(earlier.withColumnRenamed("high_mark", "_earlier"), "topic", "full")
+                     .select("topic", F.greatest("high_mark", "_earlier").alias("high_mark")))
+        state.write_changes(marks, marks_path, batch_id)
+
+    return (envelopes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+            .trigger(**_trigger_kwargs(trigger)).start())

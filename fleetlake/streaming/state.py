@@ -35,9 +35,15 @@ def upsert(df: DataFrame, path: str) -> int:
     return batch_id
 
 
-def current_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest change of every key; NULL keys form one key."""
+def current_state(spark: SparkSession, path: str, keys: list[str], before_batch: int | None = None) -> DataFrame:
+    """The latest change of every key; NULL keys form one key.
+
+    With ``before_batch``, only changes of earlier batches count: the state a
+    replayed batch saw the first time it ran.
+    """
     changes = spark.read.parquet(path)
+    if before_batch is not None:
+        changes = changes.where(F.col(BATCH) < before_batch)
     values = [c for c in changes.columns if c not in keys and c != BATCH]
     latest = changes.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("s"))
     return latest.select(*keys, *[F.col(f"s.{c}").alias(c) for c in values])

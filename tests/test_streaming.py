@@ -16,7 +16,7 @@ from fleetlake.operators.messages import decode_feed, parse_common
 from fleetlake.plans import message_queries, stream_queries
 from fleetlake.sources.tables import read_messages
 from fleetlake.sources.transport import ENVELOPE_SCHEMA, FileTransport
-from fleetlake.streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, write_lake
+from fleetlake.streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, watch, write_lake
 
 from .conftest import data_dir
 from .frames import assert_same_rows
@@ -127,3 +127,29 @@ def test_quarantine_keeps_raw_bytes_and_lake_gets_everything(spark):
     assert {"key", "value", "reason"} <= set(quarantine.columns)
     assert landing_summary(spark, layout).agg(F.sum("rows")).first()[0] == \
         read_messages(spark, root).where(F.col("topic").isin(*[f.topic for f in FEEDS])).count()
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_late_rows_stream_equals_the_batch_scan(spark, table_set):
+    from fleetlake.operators.messages import late_rows
+
+    root = str(data_dir() / table_set)
+    streamed = stream_queries.stream_late_rows_side_output(spark, root).toPandas()
+    batch = late_rows(read_messages(spark, root)).toPandas()
+    assert_same_rows(streamed, batch)
+
+
+def test_late_rows_carry_high_marks_across_batches(spark, tmp_path):
+    from fleetlake.operators.messages import late_rows
+    from fleetlake.streaming import jobs
+
+    root = str(data_dir() / "odd")
+    messages = read_messages(spark, root)
+    cut = messages.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    inbox = str(tmp_path / "inbox")
+    paths = [str(tmp_path / p) for p in ("late", "marks", "checkpoint")]
+    for part in (messages.where(F.unix_micros("timestamp") < cut), messages.where(F.unix_micros("timestamp") >= cut)):
+        part.write.mode("append").parquet(inbox)
+        watch([jobs.late_rows_stream(spark, FileTransport(inbox), *paths, ONCE)])
+    streamed = spark.read.parquet(paths[0]).drop("batch").toPandas()
+    assert_same_rows(streamed, late_rows(messages).toPandas())
