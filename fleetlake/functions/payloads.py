@@ -64,6 +64,13 @@ def decode(envelopes, feed: Feed, keep: tuple[str, ...] = ()):
     return envelopes.select(*keep, parsed).select(*keep, *[F.col(f"data.{c}").alias(c) for c in feed.columns])
 
 
+def flatten(df, column: str, alias: str | None = None):
+    """Lift the fields of struct ``column`` to top-level columns; with
+    ``alias``, name the relation so its columns read as ``alias.field``."""
+    out = df.select(f"{column}.*")
+    return out.alias(alias) if alias else out
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (even an empty one)."""
     return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlake.plans import lake_jobs, lake_queries, message_queries, oracles, stream_queries
+from fleetlake.plans import building_blocks, lake_jobs, lake_queries, message_queries, oracles, stream_queries
 
 from .conftest import data_dir, duck_for, table_sets
 from .frames import assert_same_rows
 
 
 def _job(name: str):
-    for module in (lake_queries, message_queries, lake_jobs, stream_queries):
+    for module in (lake_queries, message_queries, lake_jobs, stream_queries, building_blocks):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
