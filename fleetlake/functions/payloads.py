@@ -60,7 +60,8 @@ def decode(envelopes, feed: Feed, keep: tuple[str, ...] = ()):
     ``keep`` names envelope columns (such as partition and offset) to carry in
     front of the decoded fields. Works on batch and streaming frames alike.
     """
-    parsed = parse_payload(payload_text("value"), feed.schema).alias("data")
+    text = payload_text("value")
+    parsed = F.when(ends_object(text), parse_payload(text, feed.schema)).alias("data")
     return envelopes.select(*keep, parsed).select(*keep, *[F.col(f"data.{c}").alias(c) for c in feed.columns])
 
 
@@ -71,9 +72,18 @@ def flatten(df, column: str, alias: str | None = None):
     return out.alias(alias) if alias else out
 
 
+def ends_object(text: Column) -> Column:
+    """True when nothing but white space follows the text's last closing brace.
+
+    Spark's JSON readers stop after the first value, so text after an object
+    (``{"a": 1} x``) would otherwise pass as that object.
+    """
+    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (even an empty one)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    """True when the text is exactly one JSON object (even an empty one)."""
+    return F.json_object_keys(text).isNotNull() & ends_object(text)
 
 
 def encode(feed: Feed) -> Column:
@@ -124,7 +134,7 @@ def payload_fault(value: Column, feed: Feed) -> Column:
     matters), 'bad_type' (a present non-null field of the wrong JSON type).
     """
     text = payload_text(value)
-    var = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    var = F.when(F.is_valid_utf8(text) & ends_object(text), F.try_parse_json(text))
     is_object = F.coalesce(F.schema_of_variant(var).startswith("OBJECT"), F.lit(False))
     missing = []
     bad = []

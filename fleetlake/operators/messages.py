@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..feeds import COMMON_SCHEMA, FEEDS, TOPICS, Feed
-from ..functions.payloads import decode, has_unknown_field, is_json_object, parse_payload, payload_fault, payload_text
+from ..functions.payloads import (decode, ends_object, has_unknown_field, is_json_object, parse_payload,
+                                  payload_fault, payload_text)
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between
 from .sequences import bucketed, with_running_max_before
 
@@ -30,10 +31,15 @@ def decode_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     return decode(feed_messages(messages, feed), feed, keep=("partition", "offset"))
 
 
+def event_fields(text):
+    """id, deviceId and timestamp parsed from payload text (a struct column)."""
+    return F.when(ends_object(text), parse_payload(text, COMMON_SCHEMA))
+
+
 def parse_common(messages: DataFrame) -> DataFrame:
     """id, deviceId and event timestamp of every message of the five feed topics."""
     text = payload_text("value")
-    parsed = parse_payload(text, COMMON_SCHEMA)
+    parsed = F.when(ends_object(text), parse_payload(text, COMMON_SCHEMA))
     return (messages.where(F.col("topic").isin(*TOPICS))
             .select("topic", "partition", "offset",
                     parsed["id"].alias("id"), parsed["deviceId"].alias("deviceId"),
@@ -129,7 +135,7 @@ def callback_reconciliation(send_log: DataFrame, messages: DataFrame) -> DataFra
 def late_arrivals(messages: DataFrame, threshold_seconds: int = 120) -> DataFrame:
     """Per feed topic: messages sent more than ``threshold_seconds`` after their
     event time, the largest delay, and those stamped after their send time."""
-    common = parse_payload(payload_text("value"), COMMON_SCHEMA)
+    common = event_fields(payload_text("value"))
     ev = (messages.where(F.col("topic").isin(*TOPICS))
           .select("topic", F.col("timestamp").alias("sent_at"), common["timestamp"].alias("event_ts"))
           .where(F.col("event_ts").isNotNull()))
@@ -152,7 +158,7 @@ def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: i
     (topic, high_mark) carries the marks of messages that arrived before
     ``messages``, as a stream does from one micro-batch to the next.
     """
-    common = parse_payload(payload_text("value"), COMMON_SCHEMA)
+    common = event_fields(payload_text("value"))
     ev = (messages.where(F.col("topic").isin(*TOPICS))
           .select("topic", "partition", "offset", F.col("timestamp").alias("sent_at"),
                   common["timestamp"].alias("event_ts")))
@@ -171,6 +177,6 @@ def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: i
 
 def topic_high_marks(messages: DataFrame) -> DataFrame:
     """(topic, high_mark): the greatest decoded event time per feed topic."""
-    common = parse_payload(payload_text("value"), COMMON_SCHEMA)
+    common = event_fields(payload_text("value"))
     return (messages.where(F.col("topic").isin(*TOPICS))
             .groupBy("topic").agg(F.max(common["timestamp"]).alias("high_mark")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import GPS, VEHICLE, WEATHER
-from ..functions.payloads import decode, encode, flatten, parse_payload, payload_text
+from ..functions.payloads import decode, encode, ends_object, flatten, parse_payload, payload_text
 from ..session import run_folder
 from ..sinks import tables
 from ..sources.tables import read_feed, read_messages, table_path
@@ -40,7 +40,8 @@ def project_flatten_alias(spark: SparkSession, root: str) -> DataFrame:
     """Weather messages parsed into a struct, flattened and named ``weather``;
     the relation's columns are then addressed through that name."""
     parsed = (read_messages(spark, root).where(F.col("topic") == WEATHER.topic)
-              .select(parse_payload(payload_text("value"), WEATHER.schema).alias("data")))
+              .select(F.when(ends_object(payload_text("value")),
+                             parse_payload(payload_text("value"), WEATHER.schema)).alias("data")))
     weather = flatten(parsed, "data", "weather")
     return weather.select(*[F.col(f"weather.{c}") for c in WEATHER.columns])
 

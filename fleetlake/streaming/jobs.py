@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..feeds import COMMON_SCHEMA, EMERGENCY, FEEDS, TOPICS, VEHICLE, WEATHER, Feed
-from ..functions.payloads import decode, parse_payload, payload_text
+from ..feeds import EMERGENCY, FEEDS, TOPICS, VEHICLE, WEATHER, Feed
+from ..functions.payloads import decode, payload_text
+from ..operators.messages import event_fields
 from ..operators.align import WINDOW_LATEST, prefixed
 from . import state
 from .ingest import WATERMARK_DELAY, _trigger_kwargs, decoded_stream, write_lake
@@ -114,7 +115,7 @@ def device_counts_stream(spark: SparkSession, transport, state_path: str, checkp
     """Running messages per (topic, deviceId) and the latest event time, kept in
     the checkpointed state store and upserted into a state table per batch."""
     envelopes = transport.read_stream(spark, list(TOPICS))
-    common = parse_payload(payload_text("value"), COMMON_SCHEMA)
+    common = event_fields(payload_text("value"))
     rows = envelopes.select("topic", common["deviceId"].alias("deviceId"), common["timestamp"].alias("event_ts"))
     counts = rows.groupBy("topic", "deviceId").agg(F.count(F.lit(1)).alias("messages"),
                                                    F.max("event_ts").alias("last_event_ts"))

@@ -112,3 +112,18 @@ def test_fan_out_gives_five_decodable_messages_per_reading(spark):
     assert json.loads(msgs[GPS.topic].value)["speed"] == 11.25
     assert json.loads(msgs[GPS.topic].value)["vehicleType"] == "private"
     assert json.loads(msgs[VEHICLE.topic].value)["speed"] == 20.5
+
+
+def test_text_after_an_object_is_not_an_object(spark):
+    from fleetlake.feeds import GPS
+    from fleetlake.functions.payloads import decode, is_json_object, payload_fault
+
+    # Payloads made up for the test: an object followed by stray text, and a clean one.
+    values = ['{"id": "g-1"} trailing', '{"id": "g-2", "deviceId": "d", "timestamp": "2026-03-02T10:00:00", '
+              '"speed": 1.0, "direction": "N", "vehicleType": "bus"}\n']
+    df = spark.createDataFrame([(v.encode(), "gps_data") for v in values], "value binary, topic string")
+    decoded = [r.id for r in decode(df, GPS).collect()]
+    assert decoded == [None, "g-2"]
+    flags = df.select(is_json_object(F.col("value").cast("string")).alias("o"),
+                      payload_fault(F.col("value"), GPS).alias("f")).collect()
+    assert [(r.o, r.f) for r in flags] == [(False, "unparseable"), (True, None)]
