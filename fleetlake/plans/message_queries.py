@@ -93,3 +93,8 @@ def incident_reports(spark: SparkSession, root: str) -> DataFrame:
     lake = read_feed(spark, root, EMERGENCY).select(*cols)
     backlog = _decode(spark, root, EMERGENCY).select(*cols)
     return lake.unionByName(backlog)
+
+
+def device_feed_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed topic and device: messages, median and largest send delay, late messages."""
+    return messages.device_latency(read_messages(spark, root))

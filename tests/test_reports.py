@@ -99,3 +99,25 @@ def test_distinct_devices_within_ten_percent(spark):
     assert set(got) == set(exact)
     for hour, ids in exact.items():
         assert abs(got[hour] - len(ids)) <= 0.1 * len(ids)
+
+
+@pytest.mark.parametrize("table_set", table_sets())
+def test_device_latency_matches_brute_force(spark, table_set):
+    got = {(r.topic, r.deviceId): r for r in
+           message_queries.device_feed_latency(spark, str(data_dir() / table_set)).collect()}
+    delays = collections.defaultdict(list)
+    fields = [("deviceId", "string"), ("timestamp", "timestamp")]
+    for m in _messages(table_set):
+        if m["topic"] in {f.topic for f in FEEDS}:
+            dev, ts = ref.decode(m["value"], fields)
+            if dev is not None and ts is not None:
+                delays[(m["topic"], dev)].append((_utc(m["timestamp"]) - ts).total_seconds())
+    assert set(got) == set(delays)
+    for key, ds in delays.items():
+        r, values = got[key], sorted(ds)
+        assert r.messages == len(ds)
+        assert r.late == sum(d > 120 for d in ds)
+        assert math.isclose(r.max_delay_seconds, max(ds))
+        target = math.ceil(0.5 * len(values))
+        ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, r.median_delay_seconds)]
+        assert any(abs(k - target) <= 0.01 * len(values) + 1 for k in ranks), (key, r.median_delay_seconds)
