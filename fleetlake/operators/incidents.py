@@ -2,7 +2,8 @@
 
 A real incident keeps one incidentId over several consecutive reports of a
 device; the text 'None' in ``type`` marks a reading without an incident and is
-never counted as one.
+never counted as one. A report whose type is missing (NULL) still belongs to
+its incident; only the day-and-type counts, which group by type, need one.
 """
 
 from __future__ import annotations
@@ -14,8 +15,14 @@ from ..functions.rows import distinct_events
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between, utc_date
 
 
+def _not_none_text():
+    """Rows whose type is not exactly the text 'None' (a NULL type is kept)."""
+    return ~F.col("type").eqNullSafe("None")
+
+
 def _is_incident():
-    return F.col("type").isNotNull() & (F.col("type") != "None")
+    """Rows with a type that names an incident: non-NULL and not 'None'."""
+    return F.col("type").isNotNull() & _not_none_text()
 
 
 def by_day_and_type(emergency: DataFrame) -> DataFrame:
@@ -33,7 +40,7 @@ def by_day_and_type(emergency: DataFrame) -> DataFrame:
 def resolution_times(emergency: DataFrame) -> DataFrame:
     """Per incident: first Active and first Resolved report and the time between."""
     ev = distinct_events(emergency.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
-                                         & _is_incident()),
+                                         & _not_none_text()),
                          ["id", "deviceId", "incidentId", "type", "timestamp", "status"])
     agg = (ev.groupBy("incidentId")
            .agg(F.min(F.struct("timestamp", "id", "deviceId", "type")).alias("first"),
@@ -48,7 +55,7 @@ def resolution_times(emergency: DataFrame) -> DataFrame:
 def first_reports(emergency: DataFrame) -> DataFrame:
     """Each incident's first report: least (timestamp, id)."""
     ev = distinct_events(emergency.where(F.col("incidentId").isNotNull() & F.col("deviceId").isNotNull()
-                                         & F.col("timestamp").isNotNull() & _is_incident()),
+                                         & F.col("timestamp").isNotNull() & _not_none_text()),
                          ["id", "deviceId", "incidentId", "type", "timestamp"])
     first = ev.groupBy("incidentId").agg(F.min(F.struct("timestamp", "id", "deviceId", "type")).alias("f"))
     return first.select("incidentId", F.col("f.deviceId").alias("deviceId"), F.col("f.type").alias("type"),
@@ -86,7 +93,7 @@ def latest_status(reports: DataFrame, with_first_ts: bool = True) -> DataFrame:
     messages alike): values of the latest report by (timestamp, id), NULL id
     lowest, and the number of distinct report ids. Repeated landings and
     redeliveries carry the same id and change nothing."""
-    ev = reports.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & _is_incident())
+    ev = reports.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & _not_none_text())
     aggs = [F.max(F.struct("timestamp", "id", "deviceId", "type", "status")).alias("last"),
             F.countDistinct("id").alias("reports")]
     if with_first_ts:

@@ -1,9 +1,9 @@
 -- Time from an incident's first Active report to its first Resolved report.
 WITH e AS (SELECT DISTINCT * FROM emergency_feed
-           WHERE incidentId IS NOT NULL AND "timestamp" IS NOT NULL AND type IS NOT NULL AND type <> 'None'),
+           WHERE incidentId IS NOT NULL AND "timestamp" IS NOT NULL AND type IS DISTINCT FROM 'None'),
 g AS (
-  SELECT incidentId, arg_min(deviceId, {'t': "timestamp", 'i': id}) AS deviceId,
-         arg_min(type, {'t': "timestamp", 'i': id}) AS type,
+  SELECT incidentId, first(deviceId ORDER BY "timestamp", id NULLS FIRST) AS deviceId,
+         first(type ORDER BY "timestamp", id NULLS FIRST) AS type,
          min("timestamp") FILTER (WHERE status = 'Active') AS first_active,
          min("timestamp") FILTER (WHERE status = 'Resolved') AS first_resolved,
          count(*) AS reports

@@ -2,10 +2,10 @@
 -- before it, within ten minutes.
 WITH e AS (SELECT DISTINCT * FROM emergency_feed
            WHERE incidentId IS NOT NULL AND deviceId IS NOT NULL AND "timestamp" IS NOT NULL
-             AND type IS NOT NULL AND type <> 'None'),
+             AND type IS DISTINCT FROM 'None'),
 firsts AS (
-  SELECT incidentId, arg_min(deviceId, {'t': "timestamp", 'i': id}) AS deviceId,
-         arg_min(type, {'t': "timestamp", 'i': id}) AS type, min("timestamp") AS reported_at
+  SELECT incidentId, first(deviceId ORDER BY "timestamp", id NULLS FIRST) AS deviceId,
+         first(type ORDER BY "timestamp", id NULLS FIRST) AS type, min("timestamp") AS reported_at
   FROM e GROUP BY incidentId
 ),
 w AS (SELECT DISTINCT * FROM weather_feed WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL),

@@ -129,8 +129,7 @@ def incident_state_stream(spark: SparkSession, transport, state_path: str, check
     reports arrive. Report ids are kept as a set per incident, so a
     redelivered report changes nothing."""
     reports = _feed_stream(spark, transport, EMERGENCY).where(
-        F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
-        & F.col("type").isNotNull() & (F.col("type") != "None"))
+        F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.col("type").eqNullSafe("None"))
     agg = (reports.groupBy("incidentId")
            .agg(F.max(F.struct("timestamp", "id", "deviceId", "type", "status")).alias("last"),
                 F.collect_set("id").alias("ids"))
