@@ -87,32 +87,35 @@ def align_within(vehicle: DataFrame, weather: DataFrame, tolerance_seconds: int
 WINDOW_LATEST = {"vehicle": "speed", "weather": "weatherCondition", "emergency": "status"}
 
 
-def align_windows(feeds: dict[str, DataFrame], duration: str = "2 minutes") -> DataFrame:
+def align_windows(feeds: dict[str, DataFrame], duration_seconds: int = 120) -> DataFrame:
     """Per device and epoch-aligned half-open window: each feed's event count
     and the latest vehicle speed, weather condition and emergency status
     (latest = greatest (timestamp, id); the value as stored, NULL included).
 
-    The feeds are stacked into one frame and aggregated once, so the shuffle
-    carries partial counts, not events.
+    The feeds are stacked into one frame and partitioned once by (deviceId,
+    window): copies of an event fall in the same window, so deduplication and
+    the window aggregate share that single shuffle.
     """
+    width = duration_seconds * MICROS_PER_SECOND
     parts = []
     for f in FEEDS:
-        rows = keyed_distinct(feeds[f.name], [c for c in (WINDOW_LATEST.get(f.name),) if c])
-        cols = [F.col("deviceId"), F.col("timestamp"), F.lit(f.name).alias("feed")]
-        for name, value in WINDOW_LATEST.items():
-            if name == f.name:
-                cols.append(F.struct(F.col("timestamp").alias("ts"), F.col("id"), F.col(value).alias("v"))
-                            .alias(f"last_{value}"))
-            else:
-                cols.append(F.lit(None).cast(f"struct<ts:timestamp,id:string,v:{_value_type(name)}>")
-                            .alias(f"last_{WINDOW_LATEST[name]}"))
+        value = WINDOW_LATEST.get(f.name)
+        rows = feeds[f.name].where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+        cols = [F.lit(f.name).alias("feed"), F.col("deviceId"), bucket_of("timestamp", width).alias("w"),
+                F.col("timestamp"), F.col("id")]
+        for name, column in WINDOW_LATEST.items():
+            cols.append((F.col(column) if name == f.name else F.lit(None).cast(_value_type(name))).alias(column))
         parts.append(rows.select(*cols))
-    stacked = reduce(lambda a, b: a.unionByName(b), parts)
-    win = F.window("timestamp", duration)
+    stacked = reduce(lambda a, b: a.unionByName(b), parts).repartition("deviceId", "w").distinct()
     agg = [F.count_if(F.col("feed") == f.name).alias(f"{f.name}_events") for f in FEEDS]
-    agg += [F.max(f"last_{v}")["v"].alias(f"last_{v}") for v in WINDOW_LATEST.values()]
-    out = stacked.groupBy("deviceId", win.alias("w")).agg(*agg)
-    return out.select("deviceId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    for name, column in WINDOW_LATEST.items():
+        latest = F.when(F.col("feed") == name, F.struct(F.col("timestamp").alias("ts"), F.col("id"),
+                                                       F.col(column).alias("v")))
+        agg.append(F.max(latest)["v"].alias(f"last_{column}"))
+    out = stacked.groupBy("deviceId", "w").agg(*agg)
+    start_ts = F.timestamp_micros(F.col("w") * F.lit(width))
+    return out.select("deviceId", start_ts.alias("window_start"),
+                      (start_ts + F.expr(f"INTERVAL {duration_seconds} SECONDS")).alias("window_end"),
                       *[f"{f.name}_events" for f in FEEDS], *[f"last_{v}" for v in WINDOW_LATEST.values()])
 
 
