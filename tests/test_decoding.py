@@ -11,7 +11,7 @@ import pytest
 from fleetlake.feeds import FEEDS
 from fleetlake.plans import message_queries
 
-from . import reference_decoder as ref
+from . import brute_force_decoder as ref
 from .conftest import data_dir, table_sets
 from .frames import _close, _norm
 

@@ -12,7 +12,7 @@ import pytest
 from fleetlake.feeds import FEEDS
 from fleetlake.plans import lake_jobs, lake_queries, message_queries
 
-from . import reference_decoder as ref
+from . import brute_force_decoder as ref
 from .conftest import data_dir, table_sets
 
 
