@@ -16,7 +16,7 @@ from ..feeds import FEEDS, VEHICLE
 from ..session import run_folder
 from ..sources.transport import FileTransport
 from ..streaming import jobs, state
-from ..streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, start_ingest, watch
+from ..streaming.ingest import ingest, landing_summary, read_lake, start_ingest, watch
 
 AVAILABLE_NOW = {"availableNow": True}
 MESSAGE_LOG = "feed_messages.parquet"
