@@ -23,15 +23,27 @@ def with_event_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn(DATE_COLUMN, utc_date(ts))
 
 
-def write_dates(df: DataFrame, path: str) -> None:
-    """Replace the ``event_date`` partitions of ``df`` at ``path``, keeping others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_COLUMN).parquet(path))
+def is_table_name(target: str) -> bool:
+    """A target without a path separator or scheme names a catalog table."""
+    return "/" not in target and ":" not in target
+
+
+def write_dates(df: DataFrame, target: str) -> None:
+    """Replace the ``event_date`` partitions of ``df`` in ``target`` (a folder or
+    a catalog table), keeping every other date."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if not is_table_name(target):
+        writer.partitionBy(DATE_COLUMN).parquet(target)
+    elif df.sparkSession.catalog.tableExists(target):
+        table_columns = df.sparkSession.table(target).columns
+        df.select(*table_columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(target)
+    else:
+        writer.partitionBy(DATE_COLUMN).format("parquet").saveAsTable(target)
 
 
 def load_warehouse(df: DataFrame, targets: dict[str, str],
                    transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Load ``df`` (plus event_date) into each target folder in order."""
+    """Load ``df`` (plus event_date) into each target (folder or table) in order."""
     rows = with_event_date(df)
     if transform is not None:
         rows = transform(rows)
@@ -39,15 +51,15 @@ def load_warehouse(df: DataFrame, targets: dict[str, str],
         write_dates(rows, path)
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    return spark.table(target) if is_table_name(target) else spark.read.parquet(target)
 
 
 def rows_per_date(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
     """(target, event_date, rows) for every target, read back from storage."""
     out = None
-    for name, path in targets.items():
-        counts = (read_target(spark, path).groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    for name, target in targets.items():
+        counts = (read_target(spark, target).groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
                   .select(F.lit(name).alias("target"), DATE_COLUMN, "rows"))
         out = counts if out is None else out.unionByName(counts)
     return out

@@ -98,3 +98,16 @@ def test_dedupe_leaves_one_row_per_id(spark):
     assert out.count() == out.select("id").distinct().count()
     assert out.count() == raw.where("id IS NOT NULL").select("id").distinct().count()
     assert out.subtract(raw).count() == 0
+
+
+def test_load_into_catalog_tables_is_repeatable(spark):
+    root = str(data_dir() / "odd")
+    weather = read_feed(spark, root, WEATHER)
+    spark.sql("CREATE DATABASE IF NOT EXISTS warehouse_test")
+    targets = {"primary": "warehouse_test.weather_primary", "backup": "warehouse_test.weather_backup"}
+    warehouse.load_warehouse(weather, targets)
+    first = warehouse.rows_per_date(spark, targets).toPandas()
+    warehouse.load_warehouse(weather, targets)
+    assert_same_rows(warehouse.rows_per_date(spark, targets).toPandas(), first)
+    assert int(first["rows"].sum()) == 2 * weather.count()
+    assert spark.table(targets["primary"]).columns[-1] == "event_date"
