@@ -14,6 +14,7 @@ from fleetlake.feeds import FEEDS, VEHICLE
 from fleetlake.operators import incidents
 from fleetlake.operators.messages import decode_feed, parse_common
 from fleetlake.plans import message_queries, stream_queries
+from fleetlake.sources import fs
 from fleetlake.sources.tables import read_messages
 from fleetlake.sources.transport import ENVELOPE_SCHEMA, FileTransport
 from fleetlake.streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, watch, write_lake
@@ -153,3 +154,31 @@ def test_late_rows_carry_high_marks_across_batches(spark, tmp_path):
         watch([jobs.late_rows_stream(spark, FileTransport(inbox), *paths, ONCE)])
     streamed = spark.read.parquet(paths[0]).drop("batch").toPandas()
     assert_same_rows(streamed, late_rows(messages).toPandas())
+
+
+def test_late_events_land_but_closed_windows_stay_closed(spark, tmp_path):
+    from fleetlake.streaming import jobs
+
+    inbox, lake = str(tmp_path / "inbox"), str(tmp_path / "lake")
+    windows, window_checkpoint = str(tmp_path / "windows"), str(tmp_path / "windows-checkpoint")
+    transport = FileTransport(inbox)
+    sent = dt.datetime(2026, 3, 2, 12)
+    # Events made up for the test, offered in four runs; d arrives after its window closed, c twice.
+    runs = [[("a", "10:00:00"), ("b", "10:01:00")], [("c", "10:10:00")],
+            [("d", "10:00:30"), ("e", "10:09:00"), ("c", "10:10:00")], [("z", "11:00:00")]]
+    expected_lake = [2, 3, 6, 7]
+    expected_windows = [set(), {("10:00", 2)}, {("10:00", 2)}, {("10:00", 2), ("10:08", 1), ("10:10", 2)}]
+    offset = 0
+    for events, lake_rows, closed in zip(runs, expected_lake, expected_windows):
+        rows = []
+        for key, clock in events:
+            payload = json.loads(_vehicle_json(0, f"2026-03-02T{clock}"))
+            payload["id"] = key
+            rows.append(_message("vehicle_data", key, json.dumps(payload), offset, sent))
+            offset += 1
+        _write(spark, rows, inbox)
+        ingest(spark, transport, lake, (VEHICLE,), ONCE)
+        watch([jobs.window_alignment_stream(spark, transport, windows, window_checkpoint, ONCE)])
+        assert read_lake(spark, LakeLayout(lake), VEHICLE).count() == lake_rows
+        emitted = spark.read.parquet(windows).collect() if fs.has_data(spark, windows) else []
+        assert {(r.window_start.strftime("%H:%M"), r.vehicle_events) for r in emitted} == closed
