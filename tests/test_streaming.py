@@ -182,3 +182,40 @@ def test_late_events_land_but_closed_windows_stay_closed(spark, tmp_path):
         assert read_lake(spark, LakeLayout(lake), VEHICLE).count() == lake_rows
         emitted = spark.read.parquet(windows).collect() if fs.has_data(spark, windows) else []
         assert {(r.window_start.strftime("%H:%M"), r.vehicle_events) for r in emitted} == closed
+
+
+def test_interval_stream_matches_the_batch_join_once_closed(spark, tmp_path):
+    from fleetlake.feeds import WEATHER
+    from fleetlake.operators.align import align_within
+    from fleetlake.streaming import jobs
+
+    def weather_json(key, clock):
+        return json.dumps({"id": key, "deviceId": "dev-1", "location": "[51.5,-0.1]", "timestamp": clock,
+                           "temperature": 4.5, "weatherCondition": "Rain", "precipitation": 1.0,
+                           "windSpeed": 3.0, "humidity": 80, "airQualityIndex": 12.0})
+
+    def vehicle_json(key, clock):
+        payload = json.loads(_vehicle_json(0, clock))
+        payload["id"] = key
+        return json.dumps(payload)
+
+    sent = dt.datetime(2026, 3, 2, 12)
+    # Events made up for the test: v1 has weather on both bounds, v2 has none, v3 one just outside;
+    # the sentinels on both topics move the watermark past every window.
+    vehicle = [("v1", "2026-03-02T10:00:00"), ("v2", "2026-03-02T10:30:00"), ("v3", "2026-03-02T11:00:00"),
+               ("v-sentinel", "2026-03-03T00:00:00")]
+    weather = [("w1", "2026-03-02T09:58:00"), ("w2", "2026-03-02T10:02:00"), ("w3", "2026-03-02T11:02:00.000001"),
+               ("w-sentinel", "2026-03-03T00:00:00")]
+    rows = [_message("vehicle_data", k, vehicle_json(k, c), i, sent) for i, (k, c) in enumerate(vehicle)]
+    rows += [_message("weather_data", k, weather_json(k, c), i, sent) for i, (k, c) in enumerate(weather)]
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    _write(spark, rows, inbox)
+    transport = FileTransport(inbox)
+    watch([jobs.align_interval_stream(spark, transport, out, str(tmp_path / "checkpoint"), ONCE)])
+    streamed = spark.read.parquet(out).where(~F.col("vehicle_id").contains("sentinel"))
+    envelopes = transport.read(spark, ["vehicle_data", "weather_data"])
+    batch = align_within(decode_feed(envelopes, VEHICLE), decode_feed(envelopes, WEATHER).drop("partition", "offset")
+                         .where(~F.col("id").contains("sentinel")))
+    batch = batch.where(~F.col("vehicle_id").contains("sentinel"))
+    assert_same_rows(streamed.toPandas(), batch.toPandas())
+    assert {r.vehicle_id: r.weather_id for r in streamed.where("vehicle_id <> 'v1'").collect()} == {"v2": None, "v3": None}
