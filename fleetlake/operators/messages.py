@@ -7,8 +7,6 @@ key is compared as its UTF-8 text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +46,19 @@ def parse_common(messages: DataFrame) -> DataFrame:
 
 def classified(messages: DataFrame) -> DataFrame:
     """Messages of the five feed topics with their first fault (NULL when clean)
-    and whether they carry fields outside their feed's schema."""
-    parts = [feed_messages(messages, f).select(
-        "key", "value", "topic", "partition", "offset",
-        payload_fault(F.col("value"), f).alias("reason"),
-        has_unknown_field(F.col("value"), f).alias("unknown_field")) for f in FEEDS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    and whether they carry fields outside their feed's schema.
+
+    One projection over one scan: a per-topic CASE picks the feed's checks, and
+    only the matching branch parses a payload.
+    """
+    reason = unknown = None
+    for f in FEEDS:
+        on_topic = F.col("topic") == f.topic
+        fault, extra = payload_fault(F.col("value"), f), has_unknown_field(F.col("value"), f)
+        reason = F.when(on_topic, fault) if reason is None else reason.when(on_topic, fault)
+        unknown = F.when(on_topic, extra) if unknown is None else unknown.when(on_topic, extra)
+    return messages.where(F.col("topic").isin(*TOPICS)).select(
+        "key", "value", "topic", "partition", "offset", reason.alias("reason"), unknown.alias("unknown_field"))
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
