@@ -9,6 +9,8 @@ buckets instead of sending all its rows to one task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from ..functions.timefns import MICROS_PER_HOUR, bucket_of
 from ..session import bounded_broadcast
 from .sequences import bucketed, consecutive_pairs, run_partials
 
-# The route list is a small fixed dimension; it is broadcast after a size check.
+# The route list is a small fixed dimension, read or broadcast only after a size check.
 MAX_ROUTES = 100_000
+# Up to this many candidate routes are scored as separate literal columns.
+INLINE_ROUTES = 200
 
 SESSION_GAP_SECONDS = 15 * 60
 
@@ -165,14 +169,45 @@ def camera_passages(traffic: DataFrame, bucket_micros: int = MICROS_PER_HOUR) ->
                     "sightings"))
 
 
-def infer_routes(vehicle: DataFrame, devices: DataFrame, routes: DataFrame) -> DataFrame:
+def _best_by_columns(ev: DataFrame, listed: list) -> DataFrame:
+    """Few candidates: one distance column per route, summed per device."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    sums = [F.sum(segment_distance(lat, lon, F.lit(r.origin_lat), F.lit(r.origin_lon), F.lit(r.dest_lat),
+                                   F.lit(r.dest_lon))).alias(f"d{i}") for i, r in enumerate(listed)]
+    per_device = ev.groupBy("deviceId").agg(F.count(F.lit(1)).alias("positions"), *sums)
+    scored = F.array(*[F.struct((F.col(f"d{i}") / F.col("positions")).alias("mean"),
+                                F.lit(r.route_id).cast("bigint").alias("route_id"))
+                       for i, r in enumerate(listed)])
+    return per_device.select("deviceId", "positions", F.array_min(scored).alias("best"))
+
+
+def _best_by_rows(ev: DataFrame, listed: list) -> DataFrame:
+    """Many candidates: the checked route list travels as one array constant;
+    each position is scored against every route and the (device, route) sums
+    are combined map-side before the shuffle."""
+    text = json.dumps([{"route_id": r.route_id, "olat": r.origin_lat, "olon": r.origin_lon,
+                        "dlat": r.dest_lat, "dlon": r.dest_lon} for r in listed])
+    routes = F.from_json(F.lit(text), "array<struct<route_id:bigint,olat:double,olon:double,dlat:double,dlon:double>>")
+    scored = ev.select("deviceId", "latitude", "longitude", F.explode(routes).alias("r"))
+    dist = segment_distance(F.col("latitude"), F.col("longitude"), F.col("r.olat"), F.col("r.olon"),
+                            F.col("r.dlat"), F.col("r.dlon"))
+    per_route = (scored.groupBy("deviceId", F.col("r.route_id").alias("route_id"))
+                 .agg(F.count(F.lit(1)).alias("positions"), F.avg(dist).alias("mean")))
+    return (per_route.groupBy("deviceId")
+            .agg(F.max("positions").alias("positions"), F.min(F.struct("mean", "route_id")).alias("best")))
+
+
+def infer_routes(vehicle: DataFrame, devices: DataFrame, routes: DataFrame,
+                 inline_limit: int = INLINE_ROUTES) -> DataFrame:
     """Per device, the candidate route with the least mean distance from its
-    positions (projection clamped to the segment; loop routes excluded).
-
-    The candidates are a small fixed list, checked against ``MAX_ROUTES`` and
-    then inlined into the plan as literals: each position gets one distance per
-    candidate in a single projection, and the per-device sums are partial
-    aggregates, so no event is paired with a route row by a join.
+    positions (projection clamped to the segment; loop routes excluded; ties
+    to the lower route_id).
+
+    The candidate list is a small dimension, read after checking it holds at
+    most ``MAX_ROUTES`` rows. Up to ``inline_limit`` candidates are scored as
+    literal columns in one projection with per-device partial sums; beyond
+    that each position is scored against the list as an array constant.
+    Either way no event is paired with a route row by a join.
     """
     candidates = (routes.where(((F.col("dest_lat") - F.col("origin_lat")) ** 2
                                 + (F.col("dest_lon") - F.col("origin_lon")) ** 2) > 0)
@@ -182,16 +217,13 @@ def infer_routes(vehicle: DataFrame, devices: DataFrame, routes: DataFrame) -> D
         raise ValueError(f"more than {MAX_ROUTES} candidate routes")
     ev = positioned(distinct_events(vehicle.where(F.col("deviceId").isNotNull()), ["id", "deviceId", "location"]))
     ev = ev.where(F.col("latitude").isNotNull())
-    lat, lon = F.col("latitude"), F.col("longitude")
-    dists = [segment_distance(lat, lon, F.lit(r.origin_lat), F.lit(r.origin_lon), F.lit(r.dest_lat), F.lit(r.dest_lon))
-             for r in listed]
-    sums = [F.sum(d).alias(f"d{i}") for i, d in enumerate(dists)]
-    per_device = ev.groupBy("deviceId").agg(F.count(F.lit(1)).alias("positions"), *sums)
-    scored = F.array(*[F.struct((F.col(f"d{i}") / F.col("positions")).alias("mean"),
-                                F.lit(r.route_id).cast("bigint").alias("route_id"))
-                       for i, r in enumerate(listed)]) if listed else F.array()
-    best = F.array_min(scored) if listed else F.lit(None).cast("struct<mean:double,route_id:bigint>")
-    out = per_device.select("deviceId", "positions", best.alias("best"))
+    if not listed:
+        out = ev.groupBy("deviceId").agg(F.count(F.lit(1)).alias("positions")).withColumn(
+            "best", F.lit(None).cast("struct<mean:double,route_id:bigint>"))
+    elif len(listed) <= inline_limit:
+        out = _best_by_columns(ev, listed)
+    else:
+        out = _best_by_rows(ev, listed)
     reg = devices.select("deviceId", F.col("route_id").alias("registered_route"))
     out = out.join(reg, "deviceId", "left")
     return out.select("deviceId", "positions", "registered_route",
