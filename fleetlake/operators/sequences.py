@@ -42,7 +42,7 @@ def bucketed(df: DataFrame, keys: list[str], bucket: Column, dedupe_on: list[str
     return out
 
 
-def _border(summary: DataFrame, keys: list[str], name: str) -> Column:
+def _border(keys: list[str], name: str) -> Column:
     """The summary column ``name`` of the key's previous non-empty bucket."""
     return F.lag(name).over(Window.partitionBy(*keys).orderBy(B))
 
@@ -65,7 +65,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
         df = df.withColumn(prefix + c, F.lag(c).over(w))
     last = df.groupBy(*keys, B).agg(
         F.max(F.struct(*_order(order), *[F.col(c).alias("v_" + c) for c in carry])).alias("_last"))
-    border = last.select(*keys, B, _border(last, keys, "_last").alias("_prev"))
+    border = last.select(*keys, B, _border(keys, "_last").alias("_prev"))
     out = df.join(border, [*keys, B], "left")
     first = F.col("_pos") == 1
     for c in carry:
@@ -132,7 +132,7 @@ def run_partials(df: DataFrame, keys: list[str], order: list[str], carry: list[s
     summary = (pieces.groupBy(*keys, B)
                .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
                     F.max("_piece").alias("_inner")))
-    prev_last = _border(summary, keys, "_last")
+    prev_last = _border(keys, "_last")
     first = F.col("_first")
     opens_first = prev_last.isNull() | F.coalesce(
         breaks({c: prev_last["v_" + c] for c in carry}, {c: first["v_" + c] for c in carry}), F.lit(False))
@@ -160,7 +160,7 @@ def consecutive_pairs(df: DataFrame, keys: list[str], order: list[str], carry: l
         F.coalesce(F.sum("_step"), F.lit(0.0)).alias("_inner"),
         F.min(F.struct(*_order(order), *[F.col(c).alias("v_" + c) for c in carry])).alias("_first"),
         F.max(F.struct(*_order(order), *[F.col(c).alias("v_" + c) for c in carry])).alias("_last"))
-    prev_last = _border(summary, keys, "_last")
+    prev_last = _border(keys, "_last")
     cross = step({c: prev_last["v_" + c] for c in carry}, {c: F.col("_first")["v_" + c] for c in carry})
     summary = summary.select(*keys, (F.col("_inner") + F.coalesce(cross, F.lit(0.0))).alias("_s"))
     return summary.groupBy(*keys).agg(F.sum("_s").alias("steps_sum"))
