@@ -105,8 +105,9 @@ GROUP BY w.weatherCondition
 def lake_sql_insights(spark: SparkSession, root: str) -> DataFrame:
     """The lake's vehicle, weather and emergency tables registered in a
     database, then the flagship question answered in Spark SQL."""
-    db = "fleetlake_insights_" + run_folder(spark, "insights").rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    run = run_folder(spark, "insights")
+    db = "fleetlake_insights_" + run.rsplit("-", 1)[-1]
+    tables.create_database(spark, db, f"{run}/catalog")
     for feed in ("vehicle_feed", "weather_feed", "emergency_feed"):
         tables.create_external(spark, f"{db}.{feed}", table_path(root, feed))
     return spark.sql(CONDITIONS_SQL.format(db=db))

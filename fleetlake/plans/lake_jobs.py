@@ -69,7 +69,7 @@ def merge_backlog_into_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decoded backlog upserted by event id into each lake table; counts per feed."""
     run = run_folder(spark, "merge")
     db = "fleetlake_merge_" + run.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    tables.create_database(spark, db, f"{run}/catalog")
     messages = read_messages(spark, root)
     rows = []
     for f in FEEDS:

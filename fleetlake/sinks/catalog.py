@@ -25,11 +25,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def register_lake(spark: SparkSession, root: str, database: str, tables: list[str] | None = None) -> list[str]:
+def register_lake(spark: SparkSession, root: str, database: str, tables: list[str] | None = None,
+                  database_location: str | None = None) -> list[str]:
     """Register the lake's table folders in ``database``; returns the table names."""
     root = root.rstrip("/")
     names = tables if tables is not None else fs.subfolders(spark, root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
     registered = []
     for name in names:
         path = f"{root}/{name}"

@@ -17,6 +17,12 @@ def _quote(name: str) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in name.split("."))
 
 
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create ``database`` if missing, keeping its folder at ``location`` when given."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+
+
 def create_external(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} USING parquet LOCATION '{path}'")
 
