@@ -49,19 +49,25 @@ def backlog_candidates(messages: DataFrame, feed: Feed) -> DataFrame:
 def merge_backlog(spark: SparkSession, table: str, messages: DataFrame, feed: Feed, versions_root: str) -> dict:
     """Insert backlog events whose id the lake table lacks; keep lake rows as they are.
 
-    Returns the counts of the merge. Running it again inserts nothing, since
-    every candidate id is then present in the table.
+    Into a landed table (see :mod:`.tables`) only the new rows are written, as
+    one new landing. A plain table gets a new version holding its rows plus
+    the new ones. Either way readers switch in one catalog operation, and
+    running the merge again inserts nothing, since every candidate id is then
+    present in the table.
     """
     lake = spark.table(table)
-    decoded = decode_feed(messages, feed)
-    candidates = backlog_candidates(messages, feed)
-    inserts = candidates.join(lake.where(F.col("id").isNotNull()).select("id").distinct(), "id", "left_anti")
-    inserts = inserts.select(*feed.columns)
-    stats = {"lake_rows": lake.count(), "candidates": decoded.count()}
-    new_version = lake.select(*feed.columns).unionByName(inserts)
-    path = tables.next_version_path(versions_root)
-    new_version.write.parquet(path)
-    inserted = spark.read.parquet(path).count() - stats["lake_rows"]
-    tables.swap_location(spark, table, path)
-    return {"lake_rows": stats["lake_rows"], "inserted": inserted,
-            "skipped": stats["candidates"] - inserted, "rows_after": stats["lake_rows"] + inserted}
+    candidates = decode_feed(messages, feed).count()
+    lake_ids = lake.where(F.col("id").isNotNull()).select("id").distinct()
+    inserts = backlog_candidates(messages, feed).join(lake_ids, "id", "left_anti").select(*feed.columns)
+    lake_rows = lake.count()
+    folder = tables.next_version_path(versions_root)
+    if tables.is_landed(spark, table):
+        tables.add_landing(spark, table, inserts, folder)
+        inserted = spark.read.parquet(folder).count()
+    else:
+        lake.select(*feed.columns).unionByName(inserts).write.parquet(folder)
+        inserted = spark.read.parquet(folder).count() - lake_rows
+        tables.swap_location(spark, table, folder)
+    spark.sql(f"REFRESH TABLE {table}")
+    return {"lake_rows": lake_rows, "inserted": inserted, "skipped": candidates - inserted,
+            "rows_after": lake_rows + inserted}

@@ -1,9 +1,14 @@
-"""Catalog tables whose contents are replaced by swapping their location.
+"""Catalog tables that change in one metadata operation.
 
-A rewrite (compaction, a merge of new rows) writes the table's next version
-to a new folder and then points the catalog table at it in one metadata
-operation. Readers that resolve the table by name see the old version until
-the swap and the new one after it; never a half-written folder.
+Two layouts:
+
+* a plain table is rewritten by writing its next version to a new folder and
+  pointing the table at it (compaction, merges into plain tables);
+* a *landed* table is partitioned by ``landing``: every landing is a folder
+  registered as one partition, so new rows are written once, to a new folder,
+  and become visible together when that partition is added.
+
+Readers that resolve the table by name never see a half-written folder.
 """
 
 from __future__ import annotations
@@ -27,6 +32,31 @@ def create_external(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} USING parquet LOCATION '{path}'")
 
 
+LANDING = "landing"
+
+
+def create_landed(spark: SparkSession, table: str, schema, root: str, base: str | None = None) -> None:
+    """A table partitioned by ``landing`` below ``root``; ``base`` (a folder of
+    Parquet files with ``schema``) becomes its first landing."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({columns}, {LANDING} STRING) USING parquet "
+              f"PARTITIONED BY ({LANDING}) LOCATION '{root}'")
+    if base:
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({LANDING}='base') LOCATION '{base}'")
+
+
+def is_landed(spark: SparkSession, table: str) -> bool:
+    return any(c.name == LANDING and c.isPartition for c in spark.catalog.listColumns(table))
+
+
+def add_landing(spark: SparkSession, table: str, rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` to ``folder`` and register it as a new landing; returns its name."""
+    name = f"land-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {_quote(table)} ADD PARTITION ({LANDING}='{name}') LOCATION '{folder}'")
+    return name
+
+
 def location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
     return rows[0].data_type

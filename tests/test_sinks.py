@@ -111,3 +111,21 @@ def test_load_into_catalog_tables_is_repeatable(spark):
     assert_same_rows(warehouse.rows_per_date(spark, targets).toPandas(), first)
     assert int(first["rows"].sum()) == 2 * weather.count()
     assert spark.table(targets["primary"]).columns[-1] == "event_date"
+
+
+def test_merge_into_a_landed_table_writes_only_new_rows(spark, tmp_path):
+    root = str(data_dir() / "odd")
+    base = str(tmp_path / "base")
+    read_feed(spark, root, GPS).write.parquet(base)
+    spark.sql("CREATE DATABASE IF NOT EXISTS landed_test")
+    tables.create_landed(spark, "landed_test.gps_feed", GPS.schema, str(tmp_path / "table"), base)
+    before = spark.table("landed_test.gps_feed").count()
+    messages = read_messages(spark, root)
+    first = maintenance.merge_backlog(spark, "landed_test.gps_feed", messages, GPS, str(tmp_path / "landings"))
+    assert first["lake_rows"] == before and first["inserted"] > 0
+    table = spark.table("landed_test.gps_feed")
+    assert table.count() == first["rows_after"]
+    assert table.where("landing <> 'base'").count() == first["inserted"]
+    assert spark.read.parquet(base).count() == before
+    second = maintenance.merge_backlog(spark, "landed_test.gps_feed", messages, GPS, str(tmp_path / "landings"))
+    assert second["inserted"] == 0 and second["rows_after"] == first["rows_after"]
