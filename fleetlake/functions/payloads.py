@@ -110,8 +110,45 @@ def _field_kind(feed: Feed, column: str) -> str:
     return feed.field_type(column)
 
 
-def _type_ok(var_type: Column, value: Column, kind: str) -> Column:
-    """Whether a present, non-null JSON value fits the field's declared type."""
+def parsed_payload(value: Column) -> Column:
+    """The payload as a variant: NULL unless it is valid UTF-8 ending its object."""
+    text = payload_text(value)
+    return F.when(F.is_valid_utf8(text) & ends_object(text), F.try_parse_json(text))
+
+
+def field_checks(var: Column, feeds, topic: Column | None = None) -> dict[str, Column]:
+    """Per-field facts of a parsed payload, each computed once: ``t:<field>`` is
+    the JSON type of the field (NULL when absent, 'VOID' for JSON null);
+    ``int:<field>`` and ``iso:<field>`` whether it holds a 32-bit integer or an
+    ISO-8601 date-time text; ``object`` whether the payload is one object.
+
+    With ``topic``, a field's facts are only worked out for messages of the
+    topics whose feed has that field.
+    """
+    checks = {"object": F.coalesce(F.schema_of_variant(var).startswith("OBJECT"), F.lit(False))}
+    topics: dict[str, list[str]] = {}
+    for feed in feeds:
+        for c in feed.columns:
+            topics.setdefault(c, []).append(feed.topic)
+            path = f"$.{c}"
+            checks.setdefault(f"t:{c}", F.schema_of_variant(F.variant_get(var, path, "variant")))
+            kind = _field_kind(feed, c)
+            if kind == "int":
+                checks.setdefault(f"int:{c}", F.try_variant_get(var, path, "int").isNotNull())
+            if kind == "timestamp":
+                checks.setdefault(f"iso:{c}", F.coalesce(
+                    F.try_variant_get(var, path, "string").rlike(ISO_DATETIME), F.lit(False)))
+    if topic is None:
+        return checks
+    gated = {"object": checks["object"]}
+    for key, expr in checks.items():
+        if key != "object":
+            gated[key] = F.when(topic.isin(*topics[key.split(":", 1)[1]]), expr)
+    return gated
+
+
+def _type_ok(var_type: Column, kind: str, fits_int: Column | None, is_iso: Column | None) -> Column:
+    """Whether a present, non-null JSON value of type ``var_type`` fits the field."""
     if kind == "string":
         return var_type == "STRING"
     if kind == "location":
@@ -119,42 +156,48 @@ def _type_ok(var_type: Column, value: Column, kind: str) -> Column:
     if kind == "double":
         return var_type.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | var_type.startswith("DECIMAL")
     if kind == "int":
-        return var_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & F.try_variant_get(value, "$", "int").isNotNull()
+        return var_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & fits_int
     if kind == "timestamp":
-        return (var_type == "STRING") & F.coalesce(
-            F.try_variant_get(value, "$", "string").rlike(ISO_DATETIME), F.lit(False))
+        return (var_type == "STRING") & is_iso
     raise ValueError(kind)
 
 
+def fault_from_checks(checks, feed: Feed) -> Column:
+    """The first fault of a message of ``feed`` given its :func:`field_checks`
+    (a mapping to columns), or NULL when it decodes cleanly."""
+    missing, bad = [], []
+    for c in feed.columns:
+        vt = checks[f"t:{c}"]
+        missing.append(vt.isNull())
+        ok = _type_ok(vt, _field_kind(feed, c), checks.get(f"int:{c}"), checks.get(f"iso:{c}"))
+        bad.append(vt.isNotNull() & (vt != "VOID") & ~ok)
+    return (F.when(~checks["object"], F.lit("unparseable"))
+            .when(_any(missing), F.lit("missing_field"))
+            .when(_any(bad), F.lit("bad_type")))
+
+
 def payload_fault(value: Column, feed: Feed) -> Column:
     """The first decoding fault of a message, or NULL when it decodes cleanly.
 
     Faults, in order: 'unparseable' (not exactly one complete JSON object, or
     not valid UTF-8), 'missing_field' (a schema field name is absent; case
     matters), 'bad_type' (a present non-null field of the wrong JSON type).
+    For many messages, compute :func:`field_checks` once as columns instead.
     """
-    text = payload_text(value)
-    var = F.when(F.is_valid_utf8(text) & ends_object(text), F.try_parse_json(text))
-    is_object = F.coalesce(F.schema_of_variant(var).startswith("OBJECT"), F.lit(False))
-    missing = []
-    bad = []
-    for c in feed.columns:
-        v = F.variant_get(var, f"$.{c}", "variant")
-        missing.append(v.isNull())
-        vt = F.schema_of_variant(v)
-        bad.append(v.isNotNull() & ~F.is_variant_null(v) & ~_type_ok(vt, v, _field_kind(feed, c)))
-    return (F.when(~is_object, F.lit("unparseable"))
-            .when(_any(missing), F.lit("missing_field"))
-            .when(_any(bad), F.lit("bad_type")))
+    return fault_from_checks(field_checks(parsed_payload(value), [feed]), feed)
 
 
-def has_unknown_field(value: Column, feed: Feed) -> Column:
-    """True when the JSON object holds a field outside the feed's schema."""
-    keys = F.json_object_keys(payload_text(value))
+def unknown_from_keys(keys: Column, feed: Feed) -> Column:
+    """True when the object's keys include one outside the feed's schema."""
     known = F.array(*[F.lit(c) for c in feed.columns])
     return F.coalesce(F.size(F.array_except(keys, known)) > 0, F.lit(False))
 
 
+def has_unknown_field(value: Column, feed: Feed) -> Column:
+    """True when the JSON object holds a field outside the feed's schema."""
+    return unknown_from_keys(F.json_object_keys(payload_text(value)), feed)
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

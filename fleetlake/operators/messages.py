@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..feeds import COMMON_SCHEMA, FEEDS, TOPICS, Feed
-from ..functions.payloads import (decode, ends_object, has_unknown_field, is_json_object, parse_payload,
-                                  payload_fault, payload_text)
+from ..functions.payloads import (decode, ends_object, fault_from_checks, field_checks, is_json_object,
+                                  parse_payload, parsed_payload, payload_text, unknown_from_keys)
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between
 from .sequences import bucketed, with_running_max_before
 
@@ -48,23 +48,24 @@ def classified(messages: DataFrame) -> DataFrame:
     """Messages of the five feed topics with their first fault (NULL when clean)
     and whether they carry fields outside their feed's schema.
 
-    One projection over one scan: a per-topic CASE picks the feed's checks, and
-    only the matching branch parses a payload.
+    One scan: each payload is parsed once and each field's JSON type is taken
+    once, as columns; a per-topic CASE then only compares those columns.
     """
+    keep = ["key", "value", "topic", "partition", "offset"]
+    parsed = messages.where(F.col("topic").isin(*TOPICS)).select(
+        *keep, parsed_payload(F.col("value")).alias("_payload"),
+        F.json_object_keys(payload_text("value")).alias("_keys"))
+    checks = field_checks(F.col("_payload"), FEEDS, topic=F.col("topic"))
+    names = {k: f"_c{i}" for i, k in enumerate(checks)}
+    facts = parsed.select(*keep, "_keys", *[expr.alias(names[k]) for k, expr in checks.items()])
+    cols = {k: F.col(v) for k, v in names.items()}
     reason = unknown = None
     for f in FEEDS:
         on_topic = F.col("topic") == f.topic
-        fault, extra = payload_fault(F.col("value"), f), has_unknown_field(F.col("value"), f)
+        fault, extra = fault_from_checks(cols, f), unknown_from_keys(F.col("_keys"), f)
         reason = F.when(on_topic, fault) if reason is None else reason.when(on_topic, fault)
         unknown = F.when(on_topic, extra) if unknown is None else unknown.when(on_topic, extra)
-    return messages.where(F.col("topic").isin(*TOPICS)).select(
-        "key", "value", "topic", "partition", "offset", reason.alias("reason"), unknown.alias("unknown_field"))
-
-
-def quarantined(messages: DataFrame) -> DataFrame:
-    """Messages that do not decode cleanly, with their reason and raw bytes."""
-    return classified(messages).where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", "key", "value")
+    return facts.select(*keep, reason.alias("reason"), unknown.alias("unknown_field"))
 
 
 def validation_report(messages: DataFrame) -> DataFrame:

@@ -85,6 +85,25 @@ def write_lake(df: DataFrame, path: str, checkpoint: str, trigger=None, name: st
     return writer.trigger(**_trigger_kwargs(trigger)).start()
 
 
+def _quarantine_batch(path: str):
+    """A ``foreachBatch`` function writing a micro-batch's faulty messages.
+
+    The batch is classified once and kept in memory while its faulty rows are
+    selected: filtering the classification directly would let the optimizer
+    push the filter below it and repeat the parsing inside the filter. Each
+    batch writes its own folder, so a replayed batch rewrites the same rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = classified(batch).persist()
+        try:
+            (kept.where(F.col("reason").isNotNull())
+             .select("topic", "partition", "offset", "reason", "key", "value")
+             .write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}"))
+        finally:
+            kept.unpersist()
+    return write
+
+
 def start_ingest(spark: SparkSession, transport, lake_root: str, feeds: tuple[Feed, ...] = FEEDS,
                  trigger=None, quarantine: bool = False) -> list[StreamingQuery]:
     """Start one landing query per feed (and optionally a quarantine query)."""
@@ -96,9 +115,9 @@ def start_ingest(spark: SparkSession, transport, lake_root: str, feeds: tuple[Fe
             queries.append(write_lake(decoded_stream(envelopes, f), layout.data(f), layout.checkpoint(f), trigger))
         if quarantine:
             envelopes = transport.read_stream(spark, [f.topic for f in feeds])
-            bad = classified(envelopes).where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "reason", "key", "value")
-            queries.append(write_lake(bad, layout.quarantine, layout.quarantine_checkpoint, trigger))
+            queries.append(envelopes.writeStream.option("checkpointLocation", layout.quarantine_checkpoint)
+                           .foreachBatch(_quarantine_batch(layout.quarantine))
+                           .trigger(**_trigger_kwargs(trigger)).start())
     except Exception:
         for q in queries:
             q.stop()
