@@ -140,17 +140,21 @@ def callback_reconciliation(send_log: DataFrame, messages: DataFrame) -> DataFra
 
 def late_arrivals(messages: DataFrame, threshold_seconds: int = 120) -> DataFrame:
     """Per feed topic: messages sent more than ``threshold_seconds`` after their
-    event time, the largest delay, and those stamped after their send time."""
+    event time, the largest delay, and those stamped after their send time.
+
+    Messages without a decodable event time have no delay and are left out by
+    the aggregates themselves rather than by a filter, which the optimizer
+    would push below the parse and so parse every payload twice.
+    """
     common = event_fields(payload_text("value"))
     ev = (messages.where(F.col("topic").isin(*TOPICS))
-          .select("topic", F.col("timestamp").alias("sent_at"), common["timestamp"].alias("event_ts"))
-          .where(F.col("event_ts").isNotNull()))
-    delay = seconds_between("sent_at", "event_ts")
+          .select("topic", seconds_between(F.col("timestamp"), common["timestamp"]).alias("delay")))
     return (ev.groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count_if(delay > threshold_seconds).alias("late"),
-                 F.max(delay).alias("max_delay_seconds"),
-                 F.count_if(delay < 0).alias("negative")))
+            .agg(F.count("delay").alias("messages"),
+                 F.count_if(F.col("delay") > threshold_seconds).alias("late"),
+                 F.max("delay").alias("max_delay_seconds"),
+                 F.count_if(F.col("delay") < 0).alias("negative"))
+            .where(F.col("messages") > 0))
 
 
 def late_rows(messages: DataFrame, allowed_seconds: int = 120, bucket_seconds: int = 60,
