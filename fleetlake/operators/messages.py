@@ -195,14 +195,17 @@ def topic_high_marks(messages: DataFrame) -> DataFrame:
 def device_latency(messages: DataFrame, threshold_seconds: int = 120, accuracy: int = 10_000) -> DataFrame:
     """Per feed topic and device: how long after their event time messages were
     sent. Median delay comes from a mergeable quantile sketch, so a device
-    sending a third of all messages costs one sketch, not one task."""
+    sending a third of all messages costs one sketch, not one task. Messages
+    without a decodable device or event time drop out through the counts, not
+    through a filter that would parse each payload a second time."""
     common = event_fields(payload_text("value"))
     ev = (messages.where(F.col("topic").isin(*TOPICS))
           .select("topic", common["deviceId"].alias("deviceId"),
-                  seconds_between(F.col("timestamp"), common["timestamp"]).alias("delay"))
-          .where(F.col("deviceId").isNotNull() & F.col("delay").isNotNull()))
+                  seconds_between(F.col("timestamp"), common["timestamp"]).alias("delay")))
+    delay = F.when(F.col("deviceId").isNotNull(), F.col("delay"))
     return (ev.groupBy("topic", "deviceId")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_seconds"),
-                 F.max("delay").alias("max_delay_seconds"),
-                 F.count_if(F.col("delay") > threshold_seconds).alias("late")))
+            .agg(F.count(delay).alias("messages"),
+                 F.percentile_approx(delay, 0.5, accuracy).alias("median_delay_seconds"),
+                 F.max(delay).alias("max_delay_seconds"),
+                 F.count_if(delay > threshold_seconds).alias("late"))
+            .where(F.col("messages") > 0))
