@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import packing, sharding, simhash
+from fleetlake.llm import contamination, lines, packing, sharding, simhash, toxicity
 from fleetlake.sources.tables import read_table
 
 #: Tokens of a training sequence.
@@ -29,6 +29,38 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is benchmark passages, and of which items."""
+    found = contamination.find_passages(_texts(spark, root), "text", ["doc_id"], read_table(spark, root, "benchmark"), "item_id", "text")
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"),
+                        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fixed fifth of the documents, whose labels are never learnt from."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(5)) == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str, docs: DataFrame, carry: list[str]) -> DataFrame:
+    """Scores of ``docs`` by what the labels that are not held out teach."""
+    labels = read_table(spark, root, "labels").where(~_held_out(F.col("doc_id")))
+    return toxicity.score(docs, "text", carry, toxicity.learn(docs, "doc_id", "text", labels, "toxic"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity score, its verdict, and the number of toxic passages."""
+    found = toxicity_scores(spark, root, _texts(spark, root), ["doc_id"])
+    return found.select("doc.doc_id", _held_out(F.col("doc.doc_id")).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of lines deleted as repeats, and a digest of the text that is left."""
+    found = lines.drop_repeated_lines(_texts(spark, root), "doc_id", "text")
+    return found.select("doc.doc_id", "n_removed", F.length("kept_text").alias("kept_chars"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     pieces = packing.token_pieces(_texts(spark, root), "doc_id", "text", tokenizer_file(), SEQUENCE_TOKENS)
