@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,62 +20,49 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fleetlake.llm.frames import quoted
-from fleetlake.llm.words import ranges
 
-#: Words whose ids a task remembers, so that a frequent word is tokenised once.
-REMEMBERED = 400_000
-#: Texts in these are tokenised whole: white space that touches another, and other scripts' spaces.
-_IRREGULAR = re.compile("[\t-\r ](?=[\t-\r ])|[\x85\xa0  -     　\x1c-\x1f]|^ | $")
+#: How a byte-level BPE tokenizer of this kind splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken's split runs out of stack on longer white space.
+LONG_SPACE = 1 << 15
 
 
-class WordTokenizer:
-    """Token ids of texts from a byte-level BPE tokenizer file, remembering words.
+class TextTokenizer:
+    """Token ids of texts, as the ``tokenizers`` library gives them from its file.
 
-    Such a tokenizer never joins a letter, digit or sign with a space that
-    follows it, so a text may be cut before every single space and each part
-    tokenised by itself.
+    The library's own merging is slow on texts of many rare words. ``tiktoken``
+    merges by the same ranks, which are the ids of the file's vocabulary, and
+    gives the same ids several times faster; texts that it cannot split go
+    through ``tokenizers`` itself.
     """
 
-    def __init__(self, path: str | None = None, content: str | None = None):
-        self.tokenizer = Tokenizer.from_str(content) if content is not None else Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.starts = np.zeros(1 << 20, np.int64)
-        self.lengths = np.zeros(1 << 20, np.int64)
-        self.used = 0
-
-    def _learn(self, parts: list[str]) -> None:
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            ids, k = found.ids, len(self.known)
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), np.uint32)])
-            if k == len(self.starts):
-                self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.starts[k], self.lengths[k] = self.used, len(ids)
-            self.known[part] = k
-            self.used += len(ids)
-
-    def encode(self, text: str) -> np.ndarray:
+    def __init__(self, content: str):
+        self.whole = Tokenizer.from_str(content)
+        self.whole.encode_special_tokens = True
+        special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        ranks = {_token_bytes(token): i for token, i in self.whole.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+
+    def encode(self, text: str) -> list[int]:
         """The ids of ``text``, without special tokens."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        if _IRREGULAR.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        head, *rest = text.split(" ")
-        parts = [head, *[" " + x for x in rest]]
-        places = list(map(self.known.get, parts))
-        if None in places:
-            self._learn(list({p for p, k in zip(parts, places) if k is None}))
-            places = [self.known[p] for p in parts]
-        at = np.array(places)
-        return self.ids[ranges(self.starts[at], self.lengths[at])]
+        if len(text) >= LONG_SPACE and self.long_space.search(text):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
+def _byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in the vocabulary file."""
+    plain = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def _token_bytes(token: str) -> bytes:
+    return bytes(BYTE_LETTERS[c] for c in token)
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, sequence_tokens: int = 1024, end_id: int = 0) -> DataFrame:
@@ -94,7 +82,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, sequ
     schema = T.StructType([rows.schema["key"], *T.StructType.fromDDL("start bigint, length bigint, doc_tokens bigint, tokens binary").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(content=content.value)
+        tokenizer = TextTokenizer(content.value)
 
         def batch_of(keys: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
             row, *columns = zip(*rows)
@@ -105,7 +93,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, sequ
         for batch in batches:
             pieces, held = [], 0
             for row, value in enumerate(batch.column(1)):
-                ids = np.append(tokenizer.encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.array([*tokenizer.encode(value.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(ids), sequence_tokens):
                     part = ids[start:start + sequence_tokens]
                     pieces.append((row, start, len(part), len(ids), part.tobytes()))
