@@ -26,7 +26,7 @@ SAMPLE = 20_000
 #: Vectors compared with all others to measure the recall.
 TRIALS = 200
 #: Share of the true neighbours that the visited cells must hold.
-RECALL = 0.999
+RECALL = 0.9999
 #: Vectors wanted in a cell; the codebooks grow with the table.
 CELL = 32
 #: Vectors filed in one part of a cell; a fuller cell is split, and looked up in all its parts.

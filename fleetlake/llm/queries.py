@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import contamination, lines, packing, sharding, simhash, toxicity
+from fleetlake.llm import contamination, embeddings, lines, packing, passages, privacy, sharding, simhash, substrings, toxicity
 from fleetlake.sources.tables import read_table
 
 #: Tokens of a training sequence.
@@ -29,6 +29,13 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's links to near-duplicates of its label, and its group."""
+    rows = read_table(spark, root, "embeddings")
+    found = embeddings.near_duplicate_vectors(rows, "vec_id", "embedding", "label", least=0.93)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is benchmark passages, and of which items."""
     found = contamination.find_passages(_texts(spark, root), "text", ["doc_id"], read_table(spark, root, "benchmark"), "item_id", "text")
@@ -61,6 +68,31 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc.doc_id", "n_removed", F.length("kept_text").alias("kept_chars"), F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_word_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, and a digest of the words that are left."""
+    found = substrings.drop_repeated_words(_texts(spark, root), "doc_id", "text")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The long passages of each document that an earlier one holds too."""
+    return passages.repeated_passages(_texts(spark, root), "doc_id", "text").withColumnRenamed("earlier", "earlier_doc_id")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in each document: counts, positions and a digest of the positions."""
+    found = privacy.find_personal_data(_texts(spark, root), "doc_id", "text")
+
+    def listed(kind: str) -> Column:
+        return F.transform(kind, lambda m: F.concat_ws(":", F.lit(kind), m["start"], m["end"]))
+
+    def places(*kinds: str) -> Column:
+        return F.array_join(F.concat(*map(listed, kinds)), ",")
+
+    return found.select(F.col("doc").alias("doc_id"), *[F.size(k).cast("bigint").alias(f"n_{k}") for k in privacy.PATTERNS],
+                        F.sha2(places(*privacy.PATTERNS), 256).alias("base_sha256"), places(*privacy.PATTERNS, "term").alias("spans"))
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     pieces = packing.token_pieces(_texts(spark, root), "doc_id", "text", tokenizer_file(), SEQUENCE_TOKENS)
