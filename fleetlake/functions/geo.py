@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from .payloads import DECODE_OPTIONS
 
 ROUTE_COLUMNS = ("origin_lat", "origin_lon", "dest_lat", "dest_lon")
+# A number that is no coordinate; it marks the end of a location's text.
+CLOSING = 271828.5
 
 
 def _col(c: Column | str) -> Column:
@@ -24,8 +26,12 @@ def coordinates(location: Column | str = "location") -> tuple[Column, Column]:
 
     Both are NULL unless the text is a JSON array of exactly two numbers.
     """
-    arr = F.from_json(_col(location), "array<double>", {"allowNonNumericNumbers": DECODE_OPTIONS["allowNonNumericNumbers"]})
-    ok = (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNotNull()
+    # The text must be followed by the closing element, or something else stands behind its array.
+    closed = F.concat(F.lit("["), _col(location), F.lit(f",[{CLOSING}]]"))
+    arrays = F.from_json(closed, "array<array<double>>", {"allowNonNumericNumbers": DECODE_OPTIONS["allowNonNumericNumbers"]})
+    arr = F.get(arrays, 0)
+    ok = ((F.size(arrays) == 2) & (F.get(F.get(arrays, 1), 0) == CLOSING)
+          & (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNotNull())
     return F.when(ok, F.get(arr, 0)), F.when(ok, F.get(arr, 1))
 
 

@@ -17,12 +17,17 @@ so decoding stays inside the JVM and needs no Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..feeds import Feed
 
+# Closes the array that a payload is put into; no payload holds this text.
+END_MARK = "end of payload 6b1f0c9e"
+
 # Options for from_json: timestamps without a zone are UTC, and the strings
 # "NaN"/"Infinity" are not accepted as numbers.
 DECODE_OPTIONS = {
@@ -49,9 +54,46 @@ def payload_text(value: Column | str = "value") -> Column:
     return value.cast("string")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def only_value(text: Column, kind: str) -> Column:
+    """The JSON value that ``text`` holds, as a variant, if it is of ``kind`` ('OBJECT' or 'ARRAY').
+
+    NULL for any other text: Spark's JSON readers stop after the first value,
+    so the text is put into an array whose last element must come right after it.
+    """
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+
+    def alone(whole: Column) -> Column:
+        first = F.try_variant_get(whole, "$[0]", "variant")
+        ends = F.try_variant_get(whole, "$[1]", "string").eqNullSafe(END_MARK)
+        return F.when(ends & F.schema_of_variant(first).startswith(kind), first)
+
+    return _once(closed, alone)
+
+
+def event_time(value: Column, is_text: Column) -> Column:
+    """The instant that a JSON timestamp stands for: ISO-8601 date-time text
+    (UTC if it has no zone), or epoch seconds if the field is not text."""
+    zoned = F.when(value.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), value).otherwise(F.concat(value, F.lit("Z")))
+    seconds = value.try_cast("decimal(20,6)")
+    return (F.when(is_text, F.when(value.rlike(ISO_DATETIME), zoned.try_cast("timestamp")))
+            .when(F.abs(seconds) < 10 ** 11, F.timestamp_micros((seconds * 1_000_000).cast("bigint"))))
+
+
 def parse_payload(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``; bad input gives NULLs."""
-    return F.from_json(text, schema, DECODE_OPTIONS)
+    """Parse JSON text into a struct of ``schema``; what is not one JSON object gives NULLs."""
+    times = [f.name for f in schema.fields if f.dataType.typeName() == "timestamp"]
+    raw = StructType([StructField(f.name, StringType() if f.name in times else f.dataType) for f in schema.fields])
+
+    def typed(data: Column) -> Column:
+        return F.struct(*[(event_time(data[c], text.rlike(rf'"{c}"\s*:\s*"')) if c in times else data[c]).alias(c)
+                          for c in schema.names])
+
+    return _once(F.when(is_json_object(text), F.from_json(text, raw, DECODE_OPTIONS)), typed)
 
 
 def decode(envelopes, feed: Feed, keep: tuple[str, ...] = ()):
@@ -60,8 +102,7 @@ def decode(envelopes, feed: Feed, keep: tuple[str, ...] = ()):
     ``keep`` names envelope columns (such as partition and offset) to carry in
     front of the decoded fields. Works on batch and streaming frames alike.
     """
-    text = payload_text("value")
-    parsed = F.when(ends_object(text), parse_payload(text, feed.schema)).alias("data")
+    parsed = parse_payload(payload_text("value"), feed.schema).alias("data")
     return envelopes.select(*keep, parsed).select(*keep, *[F.col(f"data.{c}").alias(c) for c in feed.columns])
 
 
@@ -72,18 +113,10 @@ def flatten(df, column: str, alias: str | None = None):
     return out.alias(alias) if alias else out
 
 
-def ends_object(text: Column) -> Column:
-    """True when nothing but white space follows the text's last closing brace.
-
-    Spark's JSON readers stop after the first value, so text after an object
-    (``{"a": 1} x``) would otherwise pass as that object.
-    """
-    return F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
-
-
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object (even an empty one)."""
-    return F.json_object_keys(text).isNotNull() & ends_object(text)
+    """True when the text is valid UTF-8 and exactly one JSON object (even an
+    empty one). An object that repeats a key is ambiguous and does not count."""
+    return F.coalesce(F.is_valid_utf8(text) & only_value(text, "OBJECT").isNotNull(), F.lit(False))
 
 
 def encode(feed: Feed) -> Column:
@@ -95,10 +128,7 @@ def encode(feed: Feed) -> Column:
     fields = []
     for c in feed.columns:
         if c == "location":
-            parsed = F.try_parse_json(F.col(c))
-            fields.append(F.when(F.schema_of_variant(parsed).startswith("ARRAY"), parsed)
-                          .otherwise(F.col(c).cast("variant"))
-                          .alias(c))
+            fields.append(F.coalesce(only_value(F.col(c), "ARRAY"), F.col(c).cast("variant")).alias(c))
         else:
             fields.append(F.col(c))
     return F.to_json(F.struct(*fields), ENCODE_OPTIONS)
@@ -111,9 +141,9 @@ def _field_kind(feed: Feed, column: str) -> str:
 
 
 def parsed_payload(value: Column) -> Column:
-    """The payload as a variant: NULL unless it is valid UTF-8 ending its object."""
+    """The payload as a variant: NULL unless it is valid UTF-8 and one JSON object."""
     text = payload_text(value)
-    return F.when(F.is_valid_utf8(text) & ends_object(text), F.try_parse_json(text))
+    return F.when(F.is_valid_utf8(text), only_value(text, "OBJECT"))
 
 
 def field_checks(var: Column, feeds, topic: Column | None = None) -> dict[str, Column]:
@@ -136,8 +166,7 @@ def field_checks(var: Column, feeds, topic: Column | None = None) -> dict[str, C
             if kind == "int":
                 checks.setdefault(f"int:{c}", F.try_variant_get(var, path, "int").isNotNull())
             if kind == "timestamp":
-                checks.setdefault(f"iso:{c}", F.coalesce(
-                    F.try_variant_get(var, path, "string").rlike(ISO_DATETIME), F.lit(False)))
+                checks.setdefault(f"iso:{c}", event_time(F.try_variant_get(var, path, "string"), F.lit(True)).isNotNull())
     if topic is None:
         return checks
     gated = {"object": checks["object"]}
@@ -195,7 +224,8 @@ def unknown_from_keys(keys: Column, feed: Feed) -> Column:
 
 def has_unknown_field(value: Column, feed: Feed) -> Column:
     """True when the JSON object holds a field outside the feed's schema."""
-    return unknown_from_keys(F.json_object_keys(payload_text(value)), feed)
+    text = payload_text(value)
+    return is_json_object(text) & unknown_from_keys(F.json_object_keys(text), feed)
 
 
 def _any(conds: list[Column]) -> Column:

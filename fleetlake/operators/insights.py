@@ -23,13 +23,15 @@ def _route_of(devices: DataFrame) -> DataFrame:
 
 def camera_hourly_counts(traffic: DataFrame) -> DataFrame:
     """Per camera and UTC hour: sightings, distinct vehicles, sightings with a snapshot."""
-    ev = distinct_events(traffic.where(F.col("cameraId").isNotNull() & F.col("timestamp").isNotNull()),
-                         ["id", "deviceId", "cameraId", "timestamp", "snapshot"])
-    has_snapshot = F.col("snapshot").isNotNull() & (F.col("snapshot") != "")
+    # Snapshots run to several KB: their hash tells rows apart without moving them.
+    seen = (traffic.where(F.col("cameraId").isNotNull() & F.col("timestamp").isNotNull())
+            .withColumn("has_snapshot", F.coalesce(F.col("snapshot") != "", F.lit(False)))
+            .withColumn("snapshot_hash", F.xxhash64("snapshot")))
+    ev = distinct_events(seen, ["id", "deviceId", "cameraId", "timestamp", "has_snapshot", "snapshot_hash"])
     return (ev.groupBy("cameraId", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("sightings"),
                  F.countDistinct("deviceId").alias("devices"),
-                 F.count_if(has_snapshot).alias("with_snapshot")))
+                 F.count_if("has_snapshot").alias("with_snapshot")))
 
 
 def weather_by_route_hour(weather: DataFrame, devices: DataFrame) -> DataFrame:

@@ -9,29 +9,20 @@ buckets instead of sending all its rows to one task.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import ROUTE_COLUMNS, coordinates, has_arrived, route_progress, segment_distance, step_length
 from ..functions.rows import distinct_events, keyed_events
 from ..functions.timefns import MICROS_PER_HOUR, bucket_of
-from ..session import bounded_broadcast
 from .sequences import bucketed, consecutive_pairs, run_partials
 
-# The route list is a small fixed dimension, read or broadcast only after a size check.
-MAX_ROUTES = 100_000
-# Up to this many candidate routes are scored as separate literal columns.
-INLINE_ROUTES = 200
-
 SESSION_GAP_SECONDS = 15 * 60
 
 
 def device_routes(devices: DataFrame, routes: DataFrame) -> DataFrame:
     """deviceId with its route_id and route geometry (NULL when unknown)."""
-    r = bounded_broadcast(routes.select("route_id", *ROUTE_COLUMNS), MAX_ROUTES)
-    return devices.select("deviceId", "route_id").join(r, "route_id", "left")
+    return devices.select("deviceId", "route_id").join(routes.select("route_id", *ROUTE_COLUMNS), "route_id", "left")
 
 
 def with_route(events: DataFrame, devices: DataFrame, routes: DataFrame) -> DataFrame:
@@ -169,63 +160,37 @@ def camera_passages(traffic: DataFrame, bucket_micros: int = MICROS_PER_HOUR) ->
                     "sightings"))
 
 
-def _best_by_columns(ev: DataFrame, listed: list) -> DataFrame:
-    """Few candidates: one distance column per route, summed per device."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    sums = [F.sum(segment_distance(lat, lon, F.lit(r.origin_lat), F.lit(r.origin_lon), F.lit(r.dest_lat),
-                                   F.lit(r.dest_lon))).alias(f"d{i}") for i, r in enumerate(listed)]
-    per_device = ev.groupBy("deviceId").agg(F.count(F.lit(1)).alias("positions"), *sums)
-    scored = F.array(*[F.struct((F.col(f"d{i}") / F.col("positions")).alias("mean"),
-                                F.lit(r.route_id).cast("bigint").alias("route_id"))
-                       for i, r in enumerate(listed)])
-    return per_device.select("deviceId", "positions", F.array_min(scored).alias("best"))
-
-
-def _best_by_rows(ev: DataFrame, listed: list) -> DataFrame:
-    """Many candidates: the checked route list travels as one array constant;
-    each position is scored against every route and the (device, route) sums
-    are combined map-side before the shuffle."""
-    text = json.dumps([{"route_id": r.route_id, "olat": r.origin_lat, "olon": r.origin_lon,
-                        "dlat": r.dest_lat, "dlon": r.dest_lon} for r in listed])
-    routes = F.from_json(F.lit(text), "array<struct<route_id:bigint,olat:double,olon:double,dlat:double,dlon:double>>")
-    scored = ev.select("deviceId", "latitude", "longitude", F.explode(routes).alias("r"))
-    dist = segment_distance(F.col("latitude"), F.col("longitude"), F.col("r.olat"), F.col("r.olon"),
-                            F.col("r.dlat"), F.col("r.dlon"))
-    per_route = (scored.groupBy("deviceId", F.col("r.route_id").alias("route_id"))
-                 .agg(F.count(F.lit(1)).alias("positions"), F.avg(dist).alias("mean")))
-    return (per_route.groupBy("deviceId")
-            .agg(F.max("positions").alias("positions"), F.min(F.struct("mean", "route_id")).alias("best")))
-
-
-def infer_routes(vehicle: DataFrame, devices: DataFrame, routes: DataFrame,
-                 inline_limit: int = INLINE_ROUTES) -> DataFrame:
+def infer_routes(vehicle: DataFrame, devices: DataFrame, routes: DataFrame) -> DataFrame:
     """Per device, the candidate route with the least mean distance from its
     positions (projection clamped to the segment; loop routes excluded; ties
     to the lower route_id).
 
-    The candidate list is a small dimension, read after checking it holds at
-    most ``MAX_ROUTES`` rows. Up to ``inline_limit`` candidates are scored as
-    literal columns in one projection with per-device partial sums; beyond
-    that each position is scored against the list as an array constant.
-    Either way no event is paired with a route row by a join.
+    Only routes near a device's mean position are scored against its events.
+    The mean distance to a route is at least the distance from the mean
+    position, and exceeds it by no more than the standard deviation of the
+    positions; a route that is further off than the nearest one's upper bound
+    cannot win.
     """
-    candidates = (routes.where(((F.col("dest_lat") - F.col("origin_lat")) ** 2
-                                + (F.col("dest_lon") - F.col("origin_lon")) ** 2) > 0)
-                  .select("route_id", *ROUTE_COLUMNS).orderBy("route_id"))
-    listed = candidates.limit(MAX_ROUTES + 1).collect()
-    if len(listed) > MAX_ROUTES:
-        raise ValueError(f"more than {MAX_ROUTES} candidate routes")
     ev = positioned(distinct_events(vehicle.where(F.col("deviceId").isNotNull()), ["id", "deviceId", "location"]))
-    ev = ev.where(F.col("latitude").isNotNull())
-    if not listed:
-        out = ev.groupBy("deviceId").agg(F.count(F.lit(1)).alias("positions")).withColumn(
-            "best", F.lit(None).cast("struct<mean:double,route_id:bigint>"))
-    elif len(listed) <= inline_limit:
-        out = _best_by_columns(ev, listed)
-    else:
-        out = _best_by_rows(ev, listed)
+    ev = ev.where(F.col("latitude").isNotNull()).select("deviceId", "latitude", "longitude")
+    centres = ev.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("positions"), F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"),
+        F.sqrt(F.var_pop("latitude") + F.var_pop("longitude")).alias("spread"))
+    listed = (routes.where((F.col("dest_lat") != F.col("origin_lat")) | (F.col("dest_lon") != F.col("origin_lon")))
+              .agg(F.collect_list(F.struct("route_id", *ROUTE_COLUMNS)).alias("routes")))  # one row
+
+    def distance(lat, lon, route):
+        return segment_distance(lat, lon, *[route[c] for c in ROUTE_COLUMNS])
+
+    scored = F.transform("routes", lambda r: F.struct(distance(F.col("lat"), F.col("lon"), r).alias("off"), r.alias("route")))
+    near = (centres.crossJoin(listed).select("deviceId", "spread", scored.alias("scored"))
+            .withColumn("limit", F.array_min("scored")["off"] + F.col("spread") + 1e-6)
+            .select("deviceId", F.explode(F.filter("scored", lambda s: s["off"] <= F.col("limit"))["route"]).alias("route")))
+    means = (ev.join(near, "deviceId").groupBy("deviceId", F.col("route.route_id").alias("route_id"))
+             .agg(F.avg(distance(F.col("latitude"), F.col("longitude"), F.col("route"))).alias("mean")))
+    best = means.groupBy("deviceId").agg(F.min(F.struct("mean", "route_id")).alias("best"))
     reg = devices.select("deviceId", F.col("route_id").alias("registered_route"))
-    out = out.join(reg, "deviceId", "left")
+    out = centres.select("deviceId", "positions").join(best, "deviceId", "left").join(reg, "deviceId", "left")
     return out.select("deviceId", "positions", "registered_route",
                       F.col("best.route_id").alias("best_route"),
                       F.col("best.mean").alias("best_mean_distance"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..feeds import COMMON_SCHEMA, FEEDS, TOPICS, Feed
-from ..functions.payloads import (decode, ends_object, fault_from_checks, field_checks, is_json_object,
+from ..functions.payloads import (decode, fault_from_checks, field_checks, is_json_object,
                                   parse_payload, parsed_payload, payload_text, unknown_from_keys)
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between
 from .sequences import bucketed, with_running_max_before
@@ -31,13 +31,13 @@ def decode_feed(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def event_fields(text):
     """id, deviceId and timestamp parsed from payload text (a struct column)."""
-    return F.when(ends_object(text), parse_payload(text, COMMON_SCHEMA))
+    return parse_payload(text, COMMON_SCHEMA)
 
 
 def parse_common(messages: DataFrame) -> DataFrame:
     """id, deviceId and event timestamp of every message of the five feed topics."""
     text = payload_text("value")
-    parsed = F.when(ends_object(text), parse_payload(text, COMMON_SCHEMA))
+    parsed = event_fields(text)
     return (messages.where(F.col("topic").isin(*TOPICS))
             .select("topic", "partition", "offset",
                     parsed["id"].alias("id"), parsed["deviceId"].alias("deviceId"),
@@ -62,7 +62,7 @@ def classified(messages: DataFrame) -> DataFrame:
     reason = unknown = None
     for f in FEEDS:
         on_topic = F.col("topic") == f.topic
-        fault, extra = fault_from_checks(cols, f), unknown_from_keys(F.col("_keys"), f)
+        fault, extra = fault_from_checks(cols, f), cols["object"] & unknown_from_keys(F.col("_keys"), f)
         reason = F.when(on_topic, fault) if reason is None else reason.when(on_topic, fault)
         unknown = F.when(on_topic, extra) if unknown is None else unknown.when(on_topic, extra)
     return facts.select(*keep, reason.alias("reason"), unknown.alias("unknown_field"))

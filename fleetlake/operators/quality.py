@@ -81,8 +81,8 @@ CATEGORIES = {
 
 
 def canonical(raw, allowed: list[str]):
-    """The allowed value equal to ``raw`` after trimming and ignoring case."""
-    norm = F.lower(F.trim(raw))
+    """The allowed value equal to ``raw``, ignoring case and surrounding white space."""
+    norm = F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
     expr = None
     for value in allowed:
         cond = norm == F.lit(value.lower())

@@ -9,6 +9,8 @@ from what the streams wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,11 @@ def stream_window_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The vehicle topic landed with redelivered events dropped."""
-    out = _run(spark, "stream-dedupe",
-               lambda o, c: jobs.dedupe_stream(spark, message_log(root), VEHICLE, o, c, AVAILABLE_NOW))
-    return spark.read.schema(VEHICLE.schema).parquet(out)
+    """The events of all five topics, landed with redelivered ones dropped."""
+    run = run_folder(spark, "stream-dedupe")
+    watch([jobs.dedupe_stream(spark, message_log(root), f, f"{run}/{f.table}", f"{run}/checkpoints/{f.table}", AVAILABLE_NOW) for f in FEEDS])
+    landed = [spark.read.schema(f.schema).parquet(f"{run}/{f.table}").select(F.lit(f.name).alias("feed"), "id", "deviceId", "timestamp") for f in FEEDS]
+    return reduce(DataFrame.unionByName, landed)
 
 
 def stream_journey_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs may write, and size-checked broadcasts.
+"""Where jobs may write.
 
 Jobs that land tables or keep checkpoints write below the shared folder the
 cluster names in ``spark.checkpoint.dir``. Only a local session without that
@@ -10,8 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,15 +42,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Used for dimension tables that are small by nature (such as the route
-    list). Above the bound the frame is returned unhinted, so the planner falls
-    back to a shuffle join, or to a runtime broadcast if adaptive execution
-    measures it small.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -67,17 +67,20 @@ def _trigger_kwargs(trigger):
     return {"processingTime": trigger}
 
 
-def write_lake(df: DataFrame, path: str, checkpoint: str, trigger=None, name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder under a checkpoint.
+def refuse_new_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Raise if ``path`` holds data that ``checkpoint`` knows nothing of.
 
-    Refuses a fresh checkpoint paired with a folder that already holds data:
-    the file sink would skip batch ids it has already committed there and
-    silently lose rows.
+    A fresh checkpoint counts its batches from 0 again, so it would skip or
+    replace batches that the folder already has.
     """
-    spark = df.sparkSession
     if not fs.has_data(spark, f"{checkpoint}/offsets") and fs.has_data(spark, path):
         raise ValueError(f"{path} already holds data but checkpoint {checkpoint} is new; "
                          "resume with the folder's own checkpoint or land into an empty folder")
+
+
+def write_lake(df: DataFrame, path: str, checkpoint: str, trigger=None, name: str | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet folder under the folder's own checkpoint."""
+    refuse_new_checkpoint(df.sparkSession, path, checkpoint)
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if name:
@@ -114,6 +117,7 @@ def start_ingest(spark: SparkSession, transport, lake_root: str, feeds: tuple[Fe
             envelopes = transport.read_stream(spark, [f.topic])
             queries.append(write_lake(decoded_stream(envelopes, f), layout.data(f), layout.checkpoint(f), trigger))
         if quarantine:
+            refuse_new_checkpoint(spark, layout.quarantine, layout.quarantine_checkpoint)
             envelopes = transport.read_stream(spark, [f.topic for f in feeds])
             queries.append(envelopes.writeStream.option("checkpointLocation", layout.quarantine_checkpoint)
                            .foreachBatch(_quarantine_batch(layout.quarantine))

@@ -20,7 +20,7 @@ from ..functions.payloads import decode, payload_text
 from ..operators.messages import event_fields
 from ..operators.align import WINDOW_LATEST, prefixed
 from . import state
-from .ingest import WATERMARK_DELAY, _trigger_kwargs, decoded_stream, write_lake
+from .ingest import WATERMARK_DELAY, _trigger_kwargs, decoded_stream, refuse_new_checkpoint, write_lake
 
 KEY = ["deviceId", "timestamp"]
 
@@ -36,9 +36,10 @@ def _feed_stream(spark: SparkSession, transport, feed: Feed, event_time: bool =
 
 def align_exact_stream(spark: SparkSession, transport, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Five-way stream-stream inner join on (deviceId, timestamp), appending
-    each rebuilt reading once all five events have arrived. Join state is
-    evicted as the watermark passes the key's event time."""
-    parts = [prefixed(_keyed(_feed_stream(spark, transport, f)), f) for f in FEEDS]
+    each rebuilt reading once all five events have arrived. Redelivered events
+    are dropped before the join. State is evicted as the watermark passes the
+    key's event time."""
+    parts = [prefixed(_keyed(_feed_stream(spark, transport, f)).dropDuplicates([*KEY, "id"]), f) for f in FEEDS]
     joined = reduce(lambda a, b: a.join(b, KEY, "inner"), parts)
     return write_lake(joined, out, checkpoint, trigger)
 
@@ -90,12 +91,15 @@ def window_alignment_stream(spark: SparkSession, transport, out: str, checkpoint
 
 
 def dedupe_stream(spark: SparkSession, transport, feed: Feed, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Land a feed with redelivered events dropped: an event id seen within
-    the watermark is landed once. Undecodable messages (no id) pass through."""
-    decoded = _feed_stream(spark, transport, feed)
-    keyed = decoded.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).dropDuplicatesWithinWatermark(["id"])
-    rest = decoded.where(F.col("id").isNull() | F.col("timestamp").isNull())
-    return write_lake(keyed.unionByName(rest), out, checkpoint, trigger)
+    """Land a feed with redelivered events dropped: an event id that was sent
+    again within the watermark is landed once. The watermark follows the send
+    time, which every message has, so events without a time are covered too.
+    Undecodable messages (no id) pass through."""
+    envelopes = transport.read_stream(spark, [feed.topic]).withColumnRenamed("timestamp", "sent_at")
+    decoded = decode(envelopes.where(F.col("topic") == feed.topic), feed, keep=("sent_at",)).withWatermark("sent_at", WATERMARK_DELAY)
+    keyed = decoded.where(F.col("id").isNotNull()).dropDuplicatesWithinWatermark(["id"])
+    rest = decoded.where(F.col("id").isNull())
+    return write_lake(keyed.unionByName(rest).drop("sent_at"), out, checkpoint, trigger)
 
 
 def session_stream(spark: SparkSession, transport, out: str, checkpoint: str, trigger=None,
@@ -114,6 +118,7 @@ def device_counts_stream(spark: SparkSession, transport, state_path: str, checkp
                          trigger=None) -> StreamingQuery:
     """Running messages per (topic, deviceId) and the latest event time, kept in
     the checkpointed state store and upserted into a state table per batch."""
+    refuse_new_checkpoint(spark, state_path, checkpoint)
     envelopes = transport.read_stream(spark, list(TOPICS))
     common = event_fields(payload_text("value"))
     rows = envelopes.select("topic", common["deviceId"].alias("deviceId"), common["timestamp"].alias("event_ts"))
@@ -128,6 +133,7 @@ def incident_state_stream(spark: SparkSession, transport, state_path: str, check
     """Latest state of every incident from the emergency topic, updated as
     reports arrive. Report ids are kept as a set per incident, so a
     redelivered report changes nothing."""
+    refuse_new_checkpoint(spark, state_path, checkpoint)
     reports = _feed_stream(spark, transport, EMERGENCY).where(
         F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.col("type").eqNullSafe("None"))
     agg = (reports.groupBy("incidentId")
@@ -154,6 +160,8 @@ def late_rows_stream(spark: SparkSession, transport, side_path: str, marks_path:
     from ..operators.messages import late_rows, topic_high_marks
     from ..sources import fs
 
+    for path in (side_path, marks_path):
+        refuse_new_checkpoint(spark, path, checkpoint)
     envelopes = transport.read_stream(spark, list(TOPICS))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

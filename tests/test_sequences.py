@@ -120,13 +120,3 @@ def test_sessions_and_passages_do_not_depend_on_bucket_width(spark):
     fine = journeys.distance_travelled(vehicle, bucket_micros=60 * 1_000_000).toPandas()
     coarse = journeys.distance_travelled(vehicle, bucket_micros=10**15).toPandas()
     assert_same_rows(fine, coarse)
-
-
-def test_route_inference_paths_agree(spark):
-    root = str(data_dir() / "odd")
-    vehicle = spark.read.parquet(f"{root}/vehicle_feed.parquet")
-    devices = spark.read.parquet(f"{root}/devices.parquet")
-    routes = spark.read.parquet(f"{root}/routes.parquet")
-    by_columns = journeys.infer_routes(vehicle, devices, routes).toPandas()
-    by_rows = journeys.infer_routes(vehicle, devices, routes, inline_limit=0).toPandas()
-    assert_same_rows(by_rows, by_columns)

@@ -1,8 +1,8 @@
-"""Where jobs write, and when a broadcast is allowed."""
+"""Where jobs write."""
 
 from __future__ import annotations
 
-from fleetlake.session import bounded_broadcast, run_folder, shared_root
+from fleetlake.session import run_folder, shared_root
 
 
 def test_jobs_write_below_the_configured_shared_folder(spark):
@@ -10,16 +10,3 @@ def test_jobs_write_below_the_configured_shared_folder(spark):
     assert shared_root(spark) == configured.rstrip("/")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first.startswith(f"{configured.rstrip('/')}/job/run-") and first != second
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
-
-
-def test_broadcast_only_under_the_bound(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = spark.range(5).withColumnRenamed("id", "k").join(bounded_broadcast(small, 100), "k")
-    unhinted = spark.range(5).withColumnRenamed("id", "k").join(bounded_broadcast(big, 100), "k")
-    assert "broadcast" in _plan(hinted).lower()
-    assert "broadcast" not in _plan(unhinted).lower()
