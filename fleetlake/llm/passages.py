@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.anchors import Segments, repeats
 from fleetlake.llm.frames import quoted
-from fleetlake.llm.words import ranges
 
 #: Words of a repeated passage.
 PASSAGE = 50
 #: Words that choose the anchor of a passage.
 ANCHOR = 10
-#: Neighbours on either side that a suffix is compared with.
-NEIGHBOURS = 8
 
 
 def _aligned(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, step: int) -> np.ndarray:
@@ -30,35 +27,47 @@ def _aligned(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width:
     return np.where(inside, words[np.where(inside, starts[:, None] + step * place, 0)].astype(np.int64), -1)
 
 
-def _equal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two rows share from their start."""
-    same = (a == b) & (a >= 0)
-    return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
+def _sorted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows by their words, and how many words each sorted row shares with the one before it."""
+    # Sorting by the words as bytes: the most significant first, a shorter row before a longer one.
+    order = np.argsort(np.ascontiguousarray((rows + 1).astype(">u8")).view(f"V{8 * rows.shape[1]}").ravel(), kind="stable")
+    up, down = rows[order[:-1]], rows[order[1:]]
+    same = (up == down) & (up >= 0)
+    return order, np.concatenate([[0], np.where(same.all(axis=1), rows.shape[1], same.argmin(axis=1))])
+
+
+def _alike(order: np.ndarray, shared: np.ndarray, n: int) -> np.ndarray:
+    """A number for each row that it has in common with those whose first ``n`` words are the same."""
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(shared < n)
+    return group
 
 
 def _earlier(segments: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The parts of each segment that neighbouring suffixes of smaller documents share."""
-    lengths = np.diff(segments.first)
-    place = segments.first[:-1] + segments.anchor
-    after, before = lengths - segments.anchor, segments.anchor
-    words = segments.words
-    # Sorting by the words as bytes: the most significant first, a shorter suffix before a longer one.
-    right = _aligned(words, place, after, PASSAGE, 1)
-    order = np.argsort(np.ascontiguousarray((right + 1).astype(">u8")).view(f"V{8 * PASSAGE}").ravel(), kind="stable")
-    right, left = right[order], _aligned(words, place - 1, before, PASSAGE, -1)[order]
-    doc = segments.doc[order]
-    found = []
-    for step in range(1, min(NEIGHBOURS + 1, len(order))):
-        up, down = np.arange(len(order) - step), np.arange(step, len(order))
-        alike = (doc[up] != doc[down]) & (right[up, :ANCHOR] == right[down, :ANCHOR]).all(axis=1)
-        up, down = up[alike], down[alike]
-        more, less = _equal(right[up], right[down]), _equal(left[up], left[down])
-        long = more + less >= PASSAGE
-        later = np.where(doc[up] > doc[down], up, down)[long]
-        earlier = np.where(doc[up] > doc[down], down, up)[long]
-        own = order[later]
-        found.append((own, before[own] - less[long], before[own] + more[long], doc[earlier]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+    """The part of each segment that smaller documents hold too.
+
+    Suffixes that share words are neighbours once sorted. For every number of
+    words to the left of the anchor, those that agree so far to the left and
+    for the rest of a passage to the right hold the same passage, however many
+    they are. All these passages hold the anchor, so together they are one part.
+    """
+    own = np.argsort(segments.doc, kind="stable")  # the first of equals is in the smallest document
+    doc, before = segments.doc[own], segments.anchor[own]
+    place, after = segments.first[own] + before, np.diff(segments.first)[own] - before
+    right = _sorted(_aligned(segments.words, place, after, PASSAGE, 1))
+    left = _sorted(_aligned(segments.words, place - 1, before, PASSAGE - ANCHOR, -1))
+    other = doc.copy()
+    nearest, furthest = np.full(len(own), PASSAGE), np.full(len(own), -1)
+    for n in range(PASSAGE - ANCHOR + 1):
+        both = _alike(*right, PASSAGE - n) * (len(own) + 1) + _alike(*left, n)
+        _, first, group = np.unique(both, return_index=True, return_inverse=True)
+        least = doc[first][group]
+        hit = least < doc
+        other = np.minimum(other, least)
+        nearest[hit] = np.minimum(nearest[hit], n)
+        furthest[hit] = n
+    hit = furthest >= 0
+    return own[hit], (before - furthest)[hit], (before - nearest + PASSAGE)[hit], other[hit]
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -81,6 +81,24 @@ def test_passages_cover_what_brute_force_finds(unique):
     assert not any(b and not a for d in hits for a, b in zip(hits[d], found[d]))
 
 
+def test_a_passage_between_many_different_texts_is_found_in_all_of_them(spark):
+    rng = random.Random(8)
+
+    def prose(n: int) -> str:
+        return " ".join(str(rng.randrange(10_000)) for _ in range(n))
+
+    core, sides = prose(30), [prose(20) for _ in range(6)]
+    texts = [f"{prose(5)} {rng.choice(sides)} {core} {rng.choice(sides)} {prose(5)}" for _ in range(90)]
+    texts += [f"{prose(20)} {core} {prose(20)}" for _ in range(60)]  # these share no more than the core
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    hits = _ranges_seen_before(enumerate(texts), passages.PASSAGE)
+    found = {doc: [False] * len(hit) for doc, hit in hits.items()}
+    for row in passages.repeated_passages(docs, "doc_id", "text").collect():
+        found[row.doc_id][row.start:row.start + row.n_words] = [True] * row.n_words
+    assert found == hits
+
+
 def _fingerprint(text: str | None) -> int:
     words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[k:k + 4]) for k in range(max(1, len(words) - 3))] if words else []
