@@ -2,7 +2,7 @@
 
     python -m fleetlake jobs
     python -m fleetlake run conditions_summary /data/fleet --output /data/reports/conditions
-    python -m fleetlake ingest --bootstrap-servers broker:9092 --lake s3a://bucket/fleet/lake
+    python -m fleetlake ingest --bootstrap-servers broker:9092 --lake s3a://bucket/fleet/lake --max-messages 1000000
 
 The session takes its master and settings from the Spark configuration
 (``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``). ``run`` reads the
@@ -35,6 +35,13 @@ def jobs() -> dict:
     return found
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, given, value = text.partition("=")
+    if not name or not given:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -48,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     source = ingest.add_mutually_exclusive_group(required=True)
     source.add_argument("--bootstrap-servers", help="Kafka brokers")
     source.add_argument("--envelopes", help="folder of envelope files instead of Kafka")
+    ingest.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", type=_option,
+                        help="reader option, such as kafka.security.protocol=SASL_SSL (repeatable)")
+    ingest.add_argument("--max-messages", type=int, help="most Kafka messages of a topic in one micro-batch")
     ingest.add_argument("--glob", help="only envelope files whose name matches this pattern")
     ingest.add_argument("--lake", required=True, help="lake root (data/ and checkpoints/ below it)")
     ingest.add_argument("--trigger", default=None, help="processing-time trigger, such as '1 minute'")
@@ -72,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     from .sources.transport import FileTransport, KafkaTransport
     from .streaming.ingest import ingest
 
-    transport = (KafkaTransport(args.bootstrap_servers) if args.bootstrap_servers
+    transport = (KafkaTransport(args.bootstrap_servers, dict(args.kafka_option), args.max_messages) if args.bootstrap_servers
                  else FileTransport(args.envelopes, glob=args.glob))
     trigger = {"availableNow": True} if args.once else args.trigger
     ingest(spark, transport, args.lake, trigger=trigger, quarantine=args.quarantine)

@@ -31,21 +31,26 @@ ENVELOPE_SCHEMA = StructType([
 
 @dataclass(frozen=True)
 class KafkaTransport:
-    """Topics on a Kafka cluster. ``options`` are passed to reader and writer
-    (security settings and the like, with their ``kafka.`` prefix)."""
+    """Topics on a Kafka cluster.
+
+    ``options`` are passed to reader and writer (security settings and the
+    like, with their ``kafka.`` prefix). ``max_offsets_per_trigger`` limits the
+    messages of one micro-batch, so that a first run does not take a whole
+    topic at once.
+    """
 
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
+    max_offsets_per_trigger: int | None = None
 
     def _opts(self) -> dict:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def read_stream(self, spark: SparkSession, topics, starting: str = "earliest",
-                    max_offsets_per_trigger: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, topics, starting: str = "earliest") -> DataFrame:
         reader = (spark.readStream.format("kafka").options(**self._opts())
                   .option("subscribe", ",".join(topics)).option("startingOffsets", starting))
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if self.max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(self.max_offsets_per_trigger))
         return reader.load()
 
     def read(self, spark: SparkSession, topics) -> DataFrame:
@@ -60,8 +65,9 @@ class KafkaTransport:
 
 @dataclass(frozen=True)
 class FileTransport:
-    """Envelope files in a folder. ``glob`` narrows which files are read (a
-    file stream needs a folder, so a single file is picked by its name)."""
+    """Envelope files in a folder, always read from the first. ``glob`` narrows
+    which files are read (a file stream needs a folder, so a single file is
+    picked by its name)."""
 
     path: str
     glob: str | None = None
@@ -73,7 +79,7 @@ class FileTransport:
             reader = reader.option("pathGlobFilter", self.glob)
         return reader
 
-    def read_stream(self, spark: SparkSession, topics, starting: str = "earliest") -> DataFrame:
+    def read_stream(self, spark: SparkSession, topics) -> DataFrame:
         reader = self._reader(spark.readStream.schema(ENVELOPE_SCHEMA))
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
