@@ -31,7 +31,7 @@ def source_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """The vehicle topic read as a stream from its earliest message, landed as
     envelopes and read back: every retained message of that topic only."""
     run = run_folder(spark, "topic-source")
-    stream = message_log(root).read_stream(spark, [VEHICLE.topic], starting="earliest")
+    stream = message_log(root).read_stream(spark, [VEHICLE.topic])
     watch([write_lake(stream, f"{run}/envelopes", f"{run}/checkpoint", AVAILABLE_NOW)])
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{run}/envelopes")
 

@@ -102,8 +102,8 @@ def stream_device_event_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_incident_state(spark: SparkSession, root: str) -> DataFrame:
     """Final state of every incident maintained from the emergency topic stream."""
     out = _run(spark, "stream-incidents",
-               lambda o, c: jobs.incident_state_stream(spark, message_log(root), o, c, AVAILABLE_NOW))
-    return state.current_state(spark, out, ["incidentId"]).select(
+               lambda o, c: jobs.incident_reports_stream(spark, message_log(root), o, c, AVAILABLE_NOW))
+    return jobs.incident_state(spark, out).select(
         "incidentId", "deviceId", "type", "status", "last_ts", "reports")
 
 

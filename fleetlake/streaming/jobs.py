@@ -17,12 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import EMERGENCY, FEEDS, TOPICS, VEHICLE, WEATHER, Feed
 from ..functions.payloads import decode, payload_text
-from ..operators.messages import event_fields
+from ..functions.timefns import MICROS_PER_SECOND, bucket_of
 from ..operators.align import WINDOW_LATEST, prefixed
+from ..operators.incidents import latest_status
+from ..operators.messages import event_fields
 from . import state
 from .ingest import WATERMARK_DELAY, _trigger_kwargs, decoded_stream, refuse_new_checkpoint, write_lake
 
 KEY = ["deviceId", "timestamp"]
+INCIDENT_REPORT = ["incidentId", "id", "timestamp", "deviceId", "type", "status"]
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -45,18 +48,22 @@ def align_exact_stream(spark: SparkSession, transport, out: str, checkpoint: str
 
 
 def align_interval_stream(spark: SparkSession, transport, out: str, checkpoint: str, trigger=None,
-                          tolerance: str = "2 minutes") -> StreamingQuery:
+                          tolerance_seconds: int = 120) -> StreamingQuery:
     """Vehicle events left-joined to weather events of the same device stamped
-    within ``tolerance``; unmatched vehicle events are emitted with NULLs once
-    the watermark passes their window."""
+    within the tolerance; unmatched vehicle events are emitted with NULLs once
+    the watermark passes their window. Each weather event is offered to the
+    time buckets it can reach, so a busy device's state is spread over tasks."""
+    tolerance, width = f"{tolerance_seconds} seconds", tolerance_seconds * MICROS_PER_SECOND
     v = _keyed(_feed_stream(spark, transport, VEHICLE, event_time=False)).select(
-        F.col("deviceId"), F.col("id").alias("vehicle_id"), F.col("timestamp").alias("vehicle_timestamp"), "speed")
+        F.col("deviceId"), F.col("id").alias("vehicle_id"), F.col("timestamp").alias("vehicle_timestamp"), "speed",
+        bucket_of("timestamp", width).alias("bucket"))
     v = v.withWatermark("vehicle_timestamp", WATERMARK_DELAY)
     w = _keyed(_feed_stream(spark, transport, WEATHER, event_time=False)).select(
         F.col("deviceId").alias("w_device"), F.col("id").alias("weather_id"),
-        F.col("timestamp").alias("weather_timestamp"), "temperature", "weatherCondition")
+        F.col("timestamp").alias("weather_timestamp"), "temperature", "weatherCondition",
+        F.explode(F.array(*[bucket_of("timestamp", width) + d for d in (-1, 0, 1)])).alias("w_bucket"))
     w = w.withWatermark("weather_timestamp", WATERMARK_DELAY)
-    cond = F.expr(f"""deviceId = w_device AND
+    cond = F.expr(f"""deviceId = w_device AND bucket = w_bucket AND
         weather_timestamp BETWEEN vehicle_timestamp - INTERVAL {tolerance} AND vehicle_timestamp + INTERVAL {tolerance}""")
     joined = v.join(w, cond, "leftOuter").select(
         "deviceId", "vehicle_id", "vehicle_timestamp", "speed", "weather_id", "weather_timestamp",
@@ -125,25 +132,32 @@ def device_counts_stream(spark: SparkSession, transport, state_path: str, checkp
     counts = rows.groupBy("topic", "deviceId").agg(F.count(F.lit(1)).alias("messages"),
                                                    F.max("event_ts").alias("last_event_ts"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(state.upsert_sink(state_path)).trigger(**_trigger_kwargs(trigger)).start())
+            .foreachBatch(state.upsert_sink(state_path, ["topic", "deviceId"])).trigger(**_trigger_kwargs(trigger)).start())
+
 
+def incident_reports_stream(spark: SparkSession, transport, state_path: str, checkpoint: str,
+                            trigger=None) -> StreamingQuery:
+    """The reports of every incident, upserted into a state table as they arrive.
 
-def incident_state_stream(spark: SparkSession, transport, state_path: str, checkpoint: str,
-                          trigger=None) -> StreamingQuery:
-    """Latest state of every incident from the emergency topic, updated as
-    reports arrive. Report ids are kept as a set per incident, so a
-    redelivered report changes nothing."""
+    Each report is a row of its own, so an incident may have any number of
+    them, and a redelivered one changes nothing. ``incident_state`` reads the
+    incidents' latest state from the table.
+    """
     refuse_new_checkpoint(spark, state_path, checkpoint)
-    reports = _feed_stream(spark, transport, EMERGENCY).where(
-        F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.col("type").eqNullSafe("None"))
-    agg = (reports.groupBy("incidentId")
-           .agg(F.max(F.struct("timestamp", "id", "deviceId", "type", "status")).alias("last"),
-                F.collect_set("id").alias("ids"))
-           .select("incidentId", F.col("last.deviceId").alias("deviceId"), F.col("last.type").alias("type"),
-                   F.col("last.status").alias("status"), F.col("last.timestamp").alias("last_ts"),
-                   F.size("ids").cast("bigint").alias("reports")))
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(state.upsert_sink(state_path)).trigger(**_trigger_kwargs(trigger)).start())
+    reports = _feed_stream(spark, transport, EMERGENCY, event_time=False).where(
+        F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.col("type").eqNullSafe("None")
+    ).select(*INCIDENT_REPORT)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        state.upsert_sink(state_path, INCIDENT_REPORT)(batch.distinct(), batch_id)
+
+    return (reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+            .trigger(**_trigger_kwargs(trigger)).start())
+
+
+def incident_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """Every incident's latest report and number of reports, from the table ``incident_reports_stream`` keeps."""
+    return latest_status(state.current_state(spark, state_path, INCIDENT_REPORT), with_first_ts=False)
 
 
 def late_rows_stream(spark: SparkSession, transport, side_path: str, marks_path: str, checkpoint: str,
@@ -151,23 +165,20 @@ def late_rows_stream(spark: SparkSession, transport, side_path: str, marks_path:
     """Divert messages arriving more than ``allowed_seconds`` behind their
     topic's event-time high mark to a side table, batch by batch.
 
-    Each micro-batch reads the marks left by earlier batches (a one-row-per-
-    topic state table), finds its late messages in arrival order, and records
+    Each micro-batch reads the marks that the batch before it left (one row per
+    topic, which covers all earlier batches), finds its late messages in arrival order, and records
     its late rows and its new marks under its own batch id, so a replayed
     batch rewrites exactly what it wrote before. Landing in the lake is left
     to the ingest queries, which keep every message.
     """
     from ..operators.messages import late_rows, topic_high_marks
-    from ..sources import fs
 
     for path in (side_path, marks_path):
         refuse_new_checkpoint(spark, path, checkpoint)
     envelopes = transport.read_stream(spark, list(TOPICS))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        earlier = (state.current_state(session, marks_path, ["topic"], before_batch=batch_id)
-                   if fs.has_data(session, marks_path) else None)
+        earlier = state.last_changes(batch.sparkSession, marks_path, before_batch=batch_id)
         state.write_changes(late_rows(batch, allowed_seconds, earlier_marks=earlier), side_path, batch_id)
         marks = topic_high_marks(batch)
         if earlier is not None:

@@ -79,7 +79,7 @@ def test_a_failing_feed_stops_the_job_and_is_raised(spark, tmp_path):
     spark.createDataFrame([(1, 2)], "value int, topic int").write.parquet(bad)
 
     class Mixed:
-        def read_stream(self, session, topics, starting="earliest"):
+        def read_stream(self, session, topics):
             path = bad if topics == ["gps_data"] else good
             return FileTransport(path).read_stream(session, topics)
 
