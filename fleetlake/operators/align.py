@@ -62,16 +62,20 @@ def align_within(vehicle: DataFrame, weather: DataFrame, tolerance_seconds: int
     The range join runs as an equi-join on (deviceId, time bucket): weather
     rows are copied into the neighbouring buckets their window can reach, so
     each candidate pair meets in exactly one bucket and a busy device is spread
-    over many buckets instead of one task.
+    over many buckets instead of one task. Repeated landings share their
+    bucket, so one shuffle per side serves both their removal and the join.
     """
     width = tolerance_seconds * MICROS_PER_SECOND
-    v = (keyed_distinct(vehicle, ["id", "speed"])
+    keyed = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
+    v = (vehicle.where(keyed)
          .select("deviceId", F.col("id").alias("vehicle_id"), F.col("timestamp").alias("vehicle_timestamp"),
-                 "speed", bucket_of("timestamp", width).alias("bucket")))
-    w = (keyed_distinct(weather, ["id", "temperature", "weatherCondition"])
+                 "speed", bucket_of("timestamp", width).alias("bucket"))
+         .repartition("deviceId", "bucket").distinct())
+    w = (weather.where(keyed)
          .select(F.col("deviceId").alias("w_device"), F.col("id").alias("weather_id"),
                  F.col("timestamp").alias("weather_timestamp"), "temperature", "weatherCondition",
-                 F.explode(F.array(*[bucket_of("timestamp", width) + d for d in (-1, 0, 1)])).alias("w_bucket")))
+                 F.explode(F.array(*[bucket_of("timestamp", width) + d for d in (-1, 0, 1)])).alias("w_bucket"))
+         .repartition("w_device", "w_bucket").distinct())
     lo = F.col("vehicle_timestamp") - F.expr(f"INTERVAL {tolerance_seconds} SECONDS")
     hi = F.col("vehicle_timestamp") + F.expr(f"INTERVAL {tolerance_seconds} SECONDS")
     cond = ((v.deviceId == w.w_device) & (v.bucket == w.w_bucket)
