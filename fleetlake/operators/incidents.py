@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.rows import distinct_events
-from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between, utc_date
+from ..functions.rows import distinct_events, keyed_events
+from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between, utc_date, utc_hour
+from .quality import CATEGORIES, canonical
 
 
 def _not_none_text():
@@ -88,6 +89,27 @@ def weather_asof(emergency: DataFrame, weather: DataFrame, within_seconds: int =
                        F.col("m.temperature").alias("temperature"))
 
 
+def rate_by_weather(emergency: DataFrame, weather: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Per weather condition (unknown ones are NULL) and UTC hour: readings and
+    the incidents that began during one of them.
+
+    An incident belongs to the latest reading of its device at or before its
+    first report, if that is not older than ``within_seconds``. Readings and
+    incidents are stacked and counted together, so no group meets another.
+    """
+    kind = F.lower(F.regexp_replace("type", r"(?U)^\s+|\s+$", ""))
+    begun = weather_asof(emergency.where(kind != "none"), weather, within_seconds).where(F.col("weather_ts").isNotNull())
+    readings = keyed_events(weather, ["id", "deviceId", "timestamp", "weatherCondition"])
+
+    def counted(rows: DataFrame, at: str, readings: int, incidents: int) -> DataFrame:
+        return rows.select(canonical(F.col("weatherCondition"), CATEGORIES["weather", "weatherCondition"]).alias("weatherCondition"),
+                           utc_hour(at).alias("hour"), F.lit(readings).alias("readings"), F.lit(incidents).alias("incidents"))
+
+    return (counted(readings, "timestamp", 1, 0).unionByName(counted(begun, "weather_ts", 0, 1))
+            .groupBy("weatherCondition", "hour").agg(F.sum("readings").alias("readings"), F.sum("incidents").alias("incidents"))
+            .withColumn("incident_rate", F.col("incidents") / F.col("readings")))
+
+
 def latest_status(reports: DataFrame, with_first_ts: bool = True) -> DataFrame:
     """Current state of every incident from its reports (lake rows and decoded
     messages alike): values of the latest report by (timestamp, id), NULL id

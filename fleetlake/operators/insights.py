@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..feeds import FEEDS
 from ..functions.rows import distinct_events, keyed_events
-from ..functions.timefns import utc_date, utc_hour
+from ..functions.timefns import seconds_between, utc_date, utc_hour
 
 
 def _route_of(devices: DataFrame) -> DataFrame:
@@ -34,6 +34,54 @@ def camera_hourly_counts(traffic: DataFrame) -> DataFrame:
                  F.count_if("has_snapshot").alias("with_snapshot")))
 
 
+def _exact_quantile(counts: DataFrame, groups: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Per group, the smallest value that at least each share of its rows do not exceed.
+
+    ``counts`` holds a row per group and distinct ``value`` with its number of
+    rows ``n``, so that a busy group is ordered by its distinct values only.
+    """
+    upto = Window.partitionBy(*groups).orderBy(value)
+    whole = Window.partitionBy(*groups)
+    ranked = (counts.withColumn("upto", F.sum("n").over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("total", F.sum("n").over(whole)))
+    # Whole percents keep the comparison exact.
+    return ranked.groupBy(*groups).agg(*[
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * round(100 * share), F.col(value))).alias(name)
+        for name, share in shares.items()])
+
+
+def _durations(spans: DataFrame, groups: list[str], rows: str, extreme: Column) -> DataFrame:
+    """Per group: rows, distinct devices, median, 90th percentile and an extreme of ``seconds``."""
+    totals = spans.groupBy(*groups).agg(F.count(F.lit(1)).alias(rows), F.countDistinct("deviceId").alias("devices"), extreme)
+    counts = spans.groupBy(*groups, "seconds").agg(F.count(F.lit(1)).alias("n"))
+    quantiles = _exact_quantile(counts, groups, "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    return totals.join(quantiles, groups)
+
+
+def camera_dwell_times(passages: DataFrame) -> DataFrame:
+    """Per camera and UTC day on which a passage began: how long passages last."""
+    spans = passages.select("cameraId", utc_date("first_ts").alias("event_date"), "deviceId",
+                            seconds_between("last_ts", "first_ts").alias("seconds"))
+    out = _durations(spans, ["cameraId", "event_date"], "passages", F.max("seconds").alias("max_seconds"))
+    return out.select("cameraId", "event_date", "passages", "devices", "p50_seconds", "p90_seconds", "max_seconds")
+
+
+def camera_travel_times(passages: DataFrame, break_seconds: int = 15 * 60) -> DataFrame:
+    """Per pair of cameras that vehicles pass one after the other: how long the way takes.
+
+    Ways that take longer than ``break_seconds`` are breaks in driving and do
+    not count. A passage meets the next one through its number, so a busy
+    vehicle's passages need not be in one task.
+    """
+    start = passages.select("deviceId", "seq", F.col("cameraId").alias("from_camera"), "last_ts")
+    end = passages.select("deviceId", (F.col("seq") - 1).alias("seq"), F.col("cameraId").alias("to_camera"), "first_ts")
+    trips = (start.join(end, ["deviceId", "seq"])
+             .select("from_camera", "to_camera", "deviceId", seconds_between("first_ts", "last_ts").alias("seconds"))
+             .where(F.col("seconds") <= break_seconds))
+    out = _durations(trips, ["from_camera", "to_camera"], "trips", F.min("seconds").alias("min_seconds"))
+    return out.select("from_camera", "to_camera", "trips", "devices", "p50_seconds", "p90_seconds", "min_seconds")
+
+
 def weather_by_route_hour(weather: DataFrame, devices: DataFrame) -> DataFrame:
     """Per assigned route (NULL one group) and UTC hour: weather and air quality."""
     ev = keyed_events(weather, ["id", "deviceId", "timestamp", "temperature", "precipitation",

@@ -134,6 +134,16 @@ def camera_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return insights.camera_hourly_counts(read_feed(spark, root, TRAFFIC))
 
 
+def camera_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long vehicles stay in view of each camera per UTC day, to spot congestion."""
+    return insights.camera_dwell_times(camera_passages(spark, root))
+
+
+def camera_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long vehicles take from one camera to the next, to find slow road sections."""
+    return insights.camera_travel_times(camera_passages(spark, root))
+
+
 def weather_by_route_hour(spark: SparkSession, root: str) -> DataFrame:
     """Weather and air quality per assigned route and UTC hour."""
     return insights.weather_by_route_hour(read_feed(spark, root, WEATHER), read_devices(spark, root))
@@ -181,6 +191,11 @@ def incident_weather_asof(spark: SparkSession, root: str) -> DataFrame:
     return incidents.weather_asof(read_feed(spark, root, EMERGENCY), read_feed(spark, root, WEATHER))
 
 
+def incident_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per weather reading, by condition and UTC hour."""
+    return incidents.rate_by_weather(read_feed(spark, root, EMERGENCY), read_feed(spark, root, WEATHER))
+
+
 def silent_devices(spark: SparkSession, root: str) -> DataFrame:
     """Registered vehicles absent from the lake, and what the backlog holds of them."""
     from ..operators.messages import parse_common
