@@ -14,7 +14,7 @@ from ..feeds import EMERGENCY, FEEDS, GPS, WEATHER
 from ..functions.payloads import encode
 from ..operators import align, incidents
 from ..session import run_folder
-from ..sinks import maintenance, tables, warehouse
+from ..sinks import catalog, maintenance, tables, warehouse
 from ..sources.tables import read_feed, read_messages, table_path
 from ..sources.transport import FileTransport
 from ..streaming import state
@@ -65,6 +65,14 @@ def incident_latest_status(spark: SparkSession, root: str) -> DataFrame:
         "incidentId", "deviceId", "type", "status", "last_ts", "first_ts", "reports")
 
 
+def register_lake_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The five lake tables registered in the catalog where they are, and their columns."""
+    run = run_folder(spark, "catalog")
+    db = "fleetlake_lake_" + run.rsplit("-", 1)[-1]
+    names = catalog.register_lake(spark, root, db, [f.table for f in FEEDS], f"{run}/catalog", layout="file")
+    return catalog.describe_columns(spark, db, names)
+
+
 def merge_backlog_into_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decoded backlog upserted by event id into each lake table; counts per feed."""
     run = run_folder(spark, "merge")
@@ -74,8 +82,8 @@ def merge_backlog_into_lake(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for f in FEEDS:
         name = f"{db}.{f.table}"
-        tables.create_external(spark, name, table_path(root, f.table))
-        counts = maintenance.merge_backlog(spark, name, messages, f, f"{run}/{f.table}")
+        added = tables.create_growing(spark, name, table_path(root, f.table), f"{run}/{f.table}")
+        counts = maintenance.merge_backlog(spark, name, messages, f, f"{run}/{f.table}", into=added)
         rows.append((f.name, counts["lake_rows"], counts["inserted"], counts["skipped"], counts["rows_after"]))
     return spark.createDataFrame(rows, "feed string, lake_rows bigint, inserted bigint, skipped bigint, rows_after bigint")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..sources import fs
+from ..sources.tables import table_path
 
 COLUMNS_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -26,15 +27,19 @@ def _quote(name: str) -> str:
 
 
 def register_lake(spark: SparkSession, root: str, database: str, tables: list[str] | None = None,
-                  database_location: str | None = None) -> list[str]:
-    """Register the lake's table folders in ``database``; returns the table names."""
+                  database_location: str | None = None, layout: str = "folder") -> list[str]:
+    """Register the lake's tables in ``database``, where they are; returns their names.
+
+    ``layout`` is 'folder' for a folder per table, or 'file' for tables that
+    are single files, which must be named in ``tables``.
+    """
     root = root.rstrip("/")
     names = tables if tables is not None else fs.subfolders(spark, root)
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
     registered = []
     for name in names:
-        path = f"{root}/{name}"
+        path = table_path(root, name, layout)
         if not fs.has_data(spark, path):
             continue
         qualified = f"{_quote(database)}.{_quote(name)}"

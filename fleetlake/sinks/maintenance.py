@@ -1,7 +1,7 @@
 """Lake maintenance: compaction, deduplication and merging the topic backlog.
 
-All of them rewrite a lake table through :mod:`.tables`, so readers switch
-from the old version to the new one in a single catalog update.
+All of them change a lake table through :mod:`.tables`, so readers switch from
+the old version to the new one in a single catalog update.
 """
 
 from __future__ import annotations
@@ -46,11 +46,13 @@ def backlog_candidates(messages: DataFrame, feed: Feed) -> DataFrame:
     return first.select(*[F.col("id") if c == "id" else F.col(f"m.{c}").alias(c) for c in feed.columns])
 
 
-def merge_backlog(spark: SparkSession, table: str, messages: DataFrame, feed: Feed, versions_root: str) -> dict:
+def merge_backlog(spark: SparkSession, table: str, messages: DataFrame, feed: Feed, versions_root: str,
+                  into: str | None = None) -> dict:
     """Insert backlog events whose id the lake table lacks; keep lake rows as they are.
 
     Into a landed table (see :mod:`.tables`) only the new rows are written, as
-    one new landing. A plain table gets a new version holding its rows plus
+    one new landing; where ``table`` is a view, ``into`` names the landed table
+    that takes them. A plain table gets a new version holding its rows plus
     the new ones. Either way readers switch in one catalog operation, and
     running the merge again inserts nothing, since every candidate id is then
     present in the table.
@@ -61,13 +63,14 @@ def merge_backlog(spark: SparkSession, table: str, messages: DataFrame, feed: Fe
     inserts = backlog_candidates(messages, feed).join(lake_ids, "id", "left_anti").select(*feed.columns)
     lake_rows = lake.count()
     folder = tables.next_version_path(versions_root)
-    if tables.is_landed(spark, table):
-        tables.add_landing(spark, table, inserts, folder)
+    target = into or table
+    if tables.is_landed(spark, target):
+        tables.add_landing(spark, target, inserts, folder)
         inserted = spark.read.parquet(folder).count()
     else:
         lake.select(*feed.columns).unionByName(inserts).write.parquet(folder)
         inserted = spark.read.parquet(folder).count() - lake_rows
-        tables.swap_location(spark, table, folder)
-    spark.sql(f"REFRESH TABLE {table}")
+        tables.swap_location(spark, target, folder)
+    spark.sql(f"REFRESH TABLE {target}")
     return {"lake_rows": lake_rows, "inserted": inserted, "skipped": candidates - inserted,
             "rows_after": lake_rows + inserted}

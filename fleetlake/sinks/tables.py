@@ -32,6 +32,19 @@ def create_external(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} USING parquet LOCATION '{path}'")
 
 
+def create_growing(spark: SparkSession, table: str, path: str, root: str) -> str:
+    """A view ``table`` over the Parquet data at ``path``, which stays as it is,
+    and a landed table below ``root`` for rows to come; returns the latter's name."""
+    base, added = f"{table}_base", f"{table}_added"
+    create_external(spark, base, path)
+    schema = spark.table(base).schema
+    create_landed(spark, added, schema, root)
+    columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {_quote(table)} AS SELECT {columns} FROM {_quote(base)} "
+              f"UNION ALL SELECT {columns} FROM {_quote(added)}")
+    return added
+
+
 LANDING = "landing"
 
 

@@ -129,3 +129,16 @@ def test_merge_into_a_landed_table_writes_only_new_rows(spark, tmp_path):
     assert spark.read.parquet(base).count() == before
     second = maintenance.merge_backlog(spark, "landed_test.gps_feed", messages, GPS, str(tmp_path / "landings"))
     assert second["inserted"] == 0 and second["rows_after"] == first["rows_after"]
+
+
+def test_a_merge_leaves_the_lake_files_and_adds_only_new_rows(spark, tmp_path):
+    root = str(data_dir() / "odd")
+    tables.create_database(spark, "growing_test", str(tmp_path / "db"))
+    added = tables.create_growing(spark, "growing_test.gps_feed", f"{root}/gps_feed.parquet", str(tmp_path / "added"))
+    messages, lake = read_messages(spark, root), read_feed(spark, root, GPS)
+    first, second = (maintenance.merge_backlog(spark, "growing_test.gps_feed", messages, GPS, str(tmp_path / "added"), into=added)
+                     for _ in range(2))
+    assert first["inserted"] > 0 and second["inserted"] == 0
+    assert spark.table(added).count() == first["inserted"]
+    assert spark.table("growing_test.gps_feed").count() == lake.count() + first["inserted"] == second["rows_after"]
+    assert lake.select("id").exceptAll(spark.table("growing_test.gps_feed").select("id")).isEmpty()
