@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.geo import step_length, with_coordinates
 from ..functions.rows import distinct_events, keyed_events
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between, utc_date, utc_hour
 from .quality import CATEGORIES, canonical
@@ -110,6 +111,40 @@ def rate_by_weather(emergency: DataFrame, weather: DataFrame, within_seconds: in
             .withColumn("incident_rate", F.col("incidents") / F.col("readings")))
 
 
+def camera_evidence(emergency: DataFrame, traffic: DataFrame, within_seconds: int = 300,
+                    within_degrees: float = 0.01) -> DataFrame:
+    """Each incident with the camera snapshots taken near its first report, by
+    any vehicle: at most ``within_seconds`` and ``within_degrees`` away.
+
+    Time and place are cut into cells twice as wide as the reach. A sighting
+    lies in one cell and an incident asks the few cells that it can reach, so
+    the range join is an equi-join on cells with an exact check after it.
+    """
+    kind = F.lower(F.regexp_replace("type", r"(?U)^\s+|\s+$", ""))
+    placed = with_coordinates(emergency.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & (kind != "none")))
+    first = (placed.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+             .groupBy("incidentId").agg(F.min(F.struct("timestamp", "id", "latitude", "longitude")).alias("f"))
+             .select("incidentId", F.col("f.timestamp").alias("reported_at"),
+                     F.col("f.latitude").alias("at_lat"), F.col("f.longitude").alias("at_lon")))
+    seen = distinct_events(traffic.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("snapshot") != "")),
+                           ["id", "deviceId", "cameraId", "timestamp", "location", "snapshot"])
+    seen = with_coordinates(seen).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+    micros = within_seconds * MICROS_PER_SECOND
+    reach = within_degrees * (1 + 1e-6)  # rounding must not put a match at the bound outside the cells
+    for cell, at, own, r in (("t", F.unix_micros("reported_at"), F.unix_micros("timestamp"), micros),
+                             ("y", F.col("at_lat"), F.col("latitude"), reach),
+                             ("x", F.col("at_lon"), F.col("longitude"), reach)):
+        first = first.withColumn(cell, F.explode(F.sequence(F.floor((at - r) / (2 * r)), F.floor((at + r) / (2 * r)))))
+        seen = seen.withColumn(cell, F.floor(own / (2 * r)))
+    apart = F.abs(F.unix_micros("timestamp") - F.unix_micros("reported_at"))
+    return (first.join(seen, ["t", "y", "x"]).where(apart <= micros)
+            .withColumn("distance_deg", step_length(*map(F.col, ("latitude", "longitude", "at_lat", "at_lon"))))
+            .where(F.col("distance_deg") <= within_degrees)
+            .select("incidentId", F.col("id").alias("sighting_id"), "cameraId", "deviceId", "reported_at",
+                    F.col("timestamp").alias("sighted_at"), "distance_deg"))
+
+
 def latest_status(reports: DataFrame, with_first_ts: bool = True) -> DataFrame:
     """Current state of every incident from its reports (lake rows and decoded
     messages alike): values of the latest report by (timestamp, id), NULL id

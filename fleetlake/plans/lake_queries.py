@@ -196,6 +196,11 @@ def incident_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
     return incidents.rate_by_weather(read_feed(spark, root, EMERGENCY), read_feed(spark, root, WEATHER))
 
 
+def incident_camera_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Camera snapshots that any vehicle recorded near an incident's time and place."""
+    return incidents.camera_evidence(read_feed(spark, root, EMERGENCY), read_feed(spark, root, TRAFFIC))
+
+
 def silent_devices(spark: SparkSession, root: str) -> DataFrame:
     """Registered vehicles absent from the lake, and what the backlog holds of them."""
     from ..operators.messages import parse_common

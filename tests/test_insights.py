@@ -43,3 +43,20 @@ def test_incidents_belong_to_the_reading_before_them(spark):
     ], "id string, deviceId string, incidentId string, type string, timestamp string, status string", "timestamp")
     assert _rows(incidents.rate_by_weather(reports, weather)) == {
         ("Rain", "2026-03-01 10:00:00", 2, 1, 0.5), (None, "2026-03-01 11:00:00", 1, 1, 1.0)}
+
+
+def test_evidence_is_near_an_incident_in_time_and_place(spark):
+    reports = _timed(spark, [
+        ("e1", "a", "i1", "Fire", "2026-03-01 10:00:00", "[0.0, 0.0]"),
+        ("e2", "a", "i1", "Fire", "2026-03-01 12:00:00", "[5.0, 5.0]"),  # only the first report counts
+        ("e3", "a", "i2", " None", "2026-03-01 10:00:00", "[0.0, 0.0]"), ("e4", "a", "i3", "Fire", "2026-03-01 10:00:00", "[0.0]"),
+    ], "id string, deviceId string, incidentId string, type string, timestamp string, location string", "timestamp")
+    sightings = _timed(spark, [
+        ("s1", None, "c1", "2026-03-01 09:55:00", "[0.01, 0.0]", "jpg"),  # on both bounds
+        ("s1", None, "c1", "2026-03-01 09:55:00", "[0.01, 0.0]", "jpg"),
+        ("s2", "b", None, "2026-03-01 10:05:00", "[0.0, -0.01]", "jpg"),
+        ("s3", "b", "c1", "2026-03-01 10:05:01", "[0.0, 0.0]", "jpg"), ("s4", "b", "c1", "2026-03-01 10:00:00", "[0.008, 0.008]", "jpg"),
+        ("s5", "b", "c1", "2026-03-01 10:00:00", "[0.0, 0.0]", ""), ("s6", "b", "c1", "2026-03-01 12:00:00", "[5.0, 5.0]", "jpg"),
+    ], "id string, deviceId string, cameraId string, timestamp string, location string, snapshot string", "timestamp")
+    found = incidents.camera_evidence(reports, sightings).select("incidentId", "sighting_id", "cameraId", "deviceId", "distance_deg")
+    assert sorted(map(tuple, found.collect())) == [("i1", "s1", "c1", None, 0.01), ("i1", "s2", None, "b", 0.01)]
