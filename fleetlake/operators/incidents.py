@@ -127,7 +127,7 @@ def camera_evidence(emergency: DataFrame, traffic: DataFrame, within_seconds: in
              .select("incidentId", F.col("f.timestamp").alias("reported_at"),
                      F.col("f.latitude").alias("at_lat"), F.col("f.longitude").alias("at_lon")))
     seen = distinct_events(traffic.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & (F.col("snapshot") != "")),
-                           ["id", "deviceId", "cameraId", "timestamp", "location", "snapshot"])
+                           ["id", "deviceId", "cameraId", "timestamp", "location"])
     seen = with_coordinates(seen).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
     micros = within_seconds * MICROS_PER_SECOND

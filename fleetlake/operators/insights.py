@@ -82,16 +82,31 @@ def camera_travel_times(passages: DataFrame, break_seconds: int = 15 * 60) -> Da
     return out.select("from_camera", "to_camera", "trips", "devices", "p50_seconds", "p90_seconds", "min_seconds")
 
 
+def _mean_parts(name: str) -> list:
+    """Sum and count of a column, from which a later aggregate takes its mean."""
+    return [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_n")]
+
+
+def _mean_of_parts(name: str):
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))
+
+
 def weather_by_route_hour(weather: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per assigned route (NULL one group) and UTC hour: weather and air quality."""
+    """Per assigned route (NULL one group) and UTC hour: weather and air quality.
+
+    Readings are summed up per device before its route is looked up, so a busy
+    device brings one row an hour to the join.
+    """
     ev = keyed_events(weather, ["id", "deviceId", "timestamp", "temperature", "precipitation",
                                 "airQualityIndex", "windSpeed"])
-    ev = ev.join(_route_of(devices), "deviceId", "left")
-    return (ev.groupBy("route_id", utc_hour("timestamp").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.avg("temperature").alias("avg_temperature"),
+    hourly = (ev.groupBy("deviceId", utc_hour("timestamp").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("readings"), *_mean_parts("temperature"), *_mean_parts("airQualityIndex"),
+                   F.max("precipitation").alias("precipitation"), F.max("windSpeed").alias("windSpeed")))
+    return (hourly.join(_route_of(devices), "deviceId", "left").groupBy("route_id", "hour")
+            .agg(F.sum("readings").alias("readings"),
+                 _mean_of_parts("temperature").alias("avg_temperature"),
                  F.max("precipitation").alias("max_precipitation"),
-                 F.avg("airQualityIndex").alias("avg_air_quality"),
+                 _mean_of_parts("airQualityIndex").alias("avg_air_quality"),
                  F.max("windSpeed").alias("max_wind")))
 
 
@@ -120,12 +135,18 @@ def fastest_per_route(vehicle: DataFrame, devices: DataFrame, k: int = 3) -> Dat
 
 
 def route_daily_activity(vehicle: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per assigned route (NULL one group) and UTC day: vehicles, events, mean speed."""
-    ev = keyed_events(vehicle, ["id", "deviceId", "timestamp", "speed"]).join(_route_of(devices), "deviceId", "left")
-    return (ev.groupBy("route_id", utc_date("timestamp").alias("event_date"))
+    """Per assigned route (NULL one group) and UTC day: vehicles, events, mean speed.
+
+    Events are summed up per device before its route is looked up, so a busy
+    device brings one row a day to the join.
+    """
+    daily = (keyed_events(vehicle, ["id", "deviceId", "timestamp", "speed"])
+             .groupBy("deviceId", utc_date("timestamp").alias("event_date"))
+             .agg(F.count(F.lit(1)).alias("events"), *_mean_parts("speed")))
+    return (daily.join(_route_of(devices), "deviceId", "left").groupBy("route_id", "event_date")
             .agg(F.countDistinct("deviceId").alias("vehicles"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.avg("speed").alias("avg_speed")))
+                 F.sum("events").alias("events"),
+                 _mean_of_parts("speed").alias("avg_speed")))
 
 
 def speed_quantiles_by_route(vehicle: DataFrame, devices: DataFrame, accuracy: int = 10_000) -> DataFrame:
