@@ -14,8 +14,8 @@ from ..feeds import EMERGENCY, FEEDS, GPS, WEATHER
 from ..functions.payloads import encode
 from ..operators import align, incidents
 from ..session import run_folder
-from ..sinks import catalog, maintenance, tables, warehouse
-from ..sources.tables import read_feed, read_messages, table_path
+from ..sinks import catalog, dashboard, maintenance, tables, warehouse
+from ..sources.tables import read_feed, read_feeds, read_messages, table_path
 from ..sources.transport import FileTransport
 from ..streaming import state
 from .message_queries import incident_reports
@@ -33,8 +33,6 @@ def load_warehouse_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def load_reading_facts(spark: SparkSession, root: str) -> DataFrame:
     """Aligned readings loaded (twice) into a fact table partitioned by UTC date."""
-    from ..sources.tables import read_feeds
-
     run = run_folder(spark, "facts")
     path = f"{run}/reading_facts"
     facts = align.align_exact(read_feeds(spark, root))
@@ -88,6 +86,20 @@ def merge_backlog_into_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, lake_rows bigint, inserted bigint, skipped bigint, rows_after bigint")
 
 
+def refresh_hourly_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly overview built from the lake, then refreshed with the backlog
+    (twice, to show that a repeated refresh changes nothing)."""
+    run = run_folder(spark, "dashboard")
+    feeds, messages = read_feeds(spark, root), read_messages(spark, root)
+    lake = dashboard.measured(feeds, new=False)
+    dashboard.build(lake, f"{run}/hourly")
+    backlog = {f.name: maintenance.backlog_inserts(messages, f, feeds[f.name]) for f in FEEDS}
+    dashboard.measured(backlog, new=True).write.parquet(f"{run}/added")
+    for _ in range(2):
+        dashboard.refresh(lake, spark.read.parquet(f"{run}/added"), f"{run}/hourly")
+    return dashboard.read(spark, f"{run}/hourly")
+
+
 def replay_lake_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """The emergency lake table replayed onto its topic as keyed JSON messages,
     read back from the topic (envelope files offline)."""

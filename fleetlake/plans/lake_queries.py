@@ -7,12 +7,14 @@ DataFrame; nothing is collected. Tables are single Parquet files
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
 from ..functions.geo import with_coordinates
-from ..operators import align, incidents, insights, journeys, quality
+from ..operators import align, arrivals, incidents, insights, journeys, quality
 from ..sources.tables import read_devices, read_feed, read_feeds, read_routes
 
 
@@ -55,6 +57,12 @@ def filter_arrived(spark: SparkSession, root: str) -> DataFrame:
     return journeys.arrived_positions(*_vdr(spark, root))
 
 
+def estimate_arrival_times(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds to arrival for every position of the second week's journeys, by paces learnt in the first."""
+    week = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (2, 9)]
+    return arrivals.estimate_arrivals(*_vdr(spark, root), since=week[0], learn_until=week[1])
+
+
 def location_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Numeric latitude and longitude recovered from every traffic row's location."""
     return with_coordinates(read_feed(spark, root, TRAFFIC).select("id", "location"))

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import FEEDS, VEHICLE
+from ..operators import repairs
 from ..session import run_folder
+from ..sources.tables import read_devices, read_routes
 from ..sources.transport import FileTransport
-from ..streaming import jobs, state
+from ..streaming import alerts, jobs, state
 from ..streaming.ingest import ingest, landing_summary, read_lake, start_ingest, watch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -48,6 +50,31 @@ def ingest_quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(layout.quarantine).select("topic", "partition", "offset", "reason")
 
 
+def repair_quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages with a misspelt field name or a number sent as text, repaired.
+
+    Each feed's repaired rows are written to a table with all its columns; the
+    quarantine itself stays as it is, so what cannot be repaired is still there.
+    """
+    run = run_folder(spark, "repair")
+    layout = ingest(spark, message_log(root), f"{run}/lake", FEEDS, AVAILABLE_NOW, quarantine=True)
+    quarantined = spark.read.parquet(layout.quarantine).where(F.col("reason").isin(*repairs.REPAIRABLE))
+    found = []
+    for f in FEEDS:
+        repairs.repair(quarantined, f).where(F.size("repaired") > 0).write.parquet(f"{run}/repaired/{f.table}")
+        found.append(spark.read.parquet(f"{run}/repaired/{f.table}")
+                     .select("topic", "partition", "offset", "id", "deviceId", "timestamp", "repaired"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def route_deviation_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles off their assigned route for three readings in a row, alerted once."""
+    run = run_folder(spark, "route-deviations")
+    watch([alerts.route_deviation_stream(spark, message_log(root), read_devices(spark, root), read_routes(spark, root),
+                                         f"{run}/alerts", f"{run}/recent", f"{run}/checkpoint", AVAILABLE_NOW)])
+    return spark.read.parquet(f"{run}/alerts").drop(state.BATCH)
+
+
 def _run(spark: SparkSession, name: str, start) -> str:
     run = run_folder(spark, name)
     out, checkpoint = f"{run}/out", f"{run}/checkpoint"

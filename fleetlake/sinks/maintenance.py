@@ -46,6 +46,12 @@ def backlog_candidates(messages: DataFrame, feed: Feed) -> DataFrame:
     return first.select(*[F.col("id") if c == "id" else F.col(f"m.{c}").alias(c) for c in feed.columns])
 
 
+def backlog_inserts(messages: DataFrame, feed: Feed, lake: DataFrame) -> DataFrame:
+    """The backlog events of the feed whose id the lake table lacks, once each."""
+    lake_ids = lake.where(F.col("id").isNotNull()).select("id").distinct()
+    return backlog_candidates(messages, feed).join(lake_ids, "id", "left_anti").select(*feed.columns)
+
+
 def merge_backlog(spark: SparkSession, table: str, messages: DataFrame, feed: Feed, versions_root: str,
                   into: str | None = None) -> dict:
     """Insert backlog events whose id the lake table lacks; keep lake rows as they are.
@@ -59,8 +65,7 @@ def merge_backlog(spark: SparkSession, table: str, messages: DataFrame, feed: Fe
     """
     lake = spark.table(table)
     candidates = decode_feed(messages, feed).count()
-    lake_ids = lake.where(F.col("id").isNotNull()).select("id").distinct()
-    inserts = backlog_candidates(messages, feed).join(lake_ids, "id", "left_anti").select(*feed.columns)
+    inserts = backlog_inserts(messages, feed, lake)
     lake_rows = lake.count()
     folder = tables.next_version_path(versions_root)
     target = into or table
