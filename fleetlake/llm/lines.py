@@ -1,10 +1,9 @@
-"""Removing repeated runs of lines by winnowing.
+"""Removing repeated runs of lines.
 
-Lines are compared by hash. Every stretch of lines with enough words selects
-the line of smallest hash as a fingerprint, so two documents that share such a
-stretch share a fingerprint. Each fingerprint is joined with the place where it
-occurs first; from there the match is extended line by line both ways, and the
-later copy of the run is deleted.
+Lines are compared by hash. A repeated run is covered by stretches that have
+just enough words: the shortest from each of its lines on, and the shortest up
+to each. So every such stretch of a document is looked up by its hash, and its
+lines are deleted wherever it does not stand for the first time.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import keep_table, quoted
-from fleetlake.llm.words import SPACED, column_bytes, cut, hash_ranges
+from fleetlake.llm.words import SPACED, column_bytes, cut, hash_ranges, hash_stretches
 
 #: Words of a repeated run that is worth deleting.
 RUN_WORDS = 10
@@ -46,32 +45,15 @@ def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield digests[own], sizes[own]
 
 
-def _winnow(digests: np.ndarray, sizes: np.ndarray, run_words: int) -> np.ndarray:
-    """The lines that are smallest in some shortest stretch of at least ``run_words`` words."""
+def _stretches(sizes: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest stretches of at least ``run_words`` words from each line on and up to each line."""
     total = np.concatenate([[0], np.cumsum(sizes)])
-    ends = np.searchsorted(total, total[:-1] + run_words)  # the stretch from each line
-    chosen = set()
-    for start, end in enumerate(ends.tolist()):
-        if end <= len(digests) and sizes[start]:
-            chosen.add(start + int(np.argmin(np.where(sizes[start:end] > 0, digests[start:end], np.iinfo(np.int64).max))))
-    return np.array(sorted(chosen), np.int64)
-
-
-def _repeats(own: np.ndarray, sizes: np.ndarray, other: np.ndarray, pairs: list, same: bool, run_words: int) -> list[int]:
-    """Lines of ``own`` in runs that equal lines of ``other``, extended from each pair of equal lines."""
-    found, reached = set(), {}
-    for a, b in sorted(pairs):
-        if a < reached.get(a - b, 0):
-            continue  # within a run that an earlier pair has led to
-        start, end = a, a + 1
-        while start and start > a - b and own[start - 1] == other[start - 1 - a + b]:
-            start -= 1
-        while end < len(own) and end - a + b < len(other) and own[end] == other[end - a + b]:
-            end += 1
-        reached[a - b] = end
-        if sizes[start:end].sum() >= run_words:
-            found.update(range(start, end))
-    return sorted(found)
+    lines = np.arange(len(total))
+    ends = np.searchsorted(total, total + run_words)
+    starts = np.searchsorted(total, total - run_words, "right") - 1
+    onward, upward = ends < len(total), starts >= 0
+    both = np.concatenate([np.stack([lines, ends])[:, onward], np.stack([starts, lines])[:, upward]], axis=1)
+    return tuple(np.unique(both, axis=1))
 
 
 def repeated_lines(docs: DataFrame, key: list[str], text: str, run_words: int = RUN_WORDS) -> DataFrame:
@@ -85,40 +67,32 @@ def repeated_lines(docs: DataFrame, key: list[str], text: str, run_words: int =
     """
     rows = docs.select(F.struct(*[F.col(quoted(k)) for k in key]).alias("doc"), F.col(quoted(text)).alias("text"))
     doc_type = rows.schema["doc"].dataType.simpleString()
-    lines = f"doc {doc_type}, digests array<bigint>, sizes array<int>, marks array<int>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, marks = [], [], []
+            stretches = []
             for own, words in _lines(batch.column(1)):
-                digests.append(own)
-                sizes.append(words.astype(np.int32))
-                marks.append(_winnow(own, words, run_words).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.list_(pa.int64())), *[pa.array(x, pa.list_(pa.int32())) for x in (sizes, marks)]],
-                names=["doc", "digests", "sizes", "marks"])
-
-    known = keep_table(rows.mapInArrow(read, lines), "lines")
-    marks = known.select("doc", F.explode("marks").alias("line"), "digests").select(
-        F.col("digests")[F.col("line")].alias("digest"), F.struct("doc", "line").alias("place"))
-    firsts = marks.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = (marks.join(firsts, "digest").where("place <> first")
-             .groupBy("place.doc", F.col("first.doc").alias("other"))
-             .agg(F.collect_list(F.struct(F.col("place.line").alias("a"), F.col("first.line").alias("b"))).alias("pairs")))
-    met = (pairs.join(known.select("doc", "digests", "sizes"), "doc")
-           .join(known.select(F.col("doc").alias("other"), F.col("digests").alias("others")), "other")
-           .select("doc", "digests", "sizes", "others", "pairs", (F.col("doc") == F.col("other")).alias("same")))
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                starts, ends = _stretches(words, run_words)
+                stretches.append((hash_stretches(own, starts, ends).view(np.int64), starts.astype(np.int32), ends.astype(np.int32)))
+            columns = [pa.array([x[k] for x in stretches], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "digest", "start", "end"])
+
+    known = keep_table(rows.mapInArrow(read, f"doc {doc_type}, digest array<bigint>, start array<int>, end array<int>"), "lines")
+    stretches = known.select("doc", F.inline(F.arrays_zip("digest", "start", "end"))).select("digest", F.struct("doc", "start").alias("place"), "end")
+    firsts = stretches.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = (stretches.join(firsts, "digest").where("place <> first")
+             .groupBy("place.doc").agg(F.collect_list(F.struct("place.start", "end")).alias("found")))
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for own, sizes, others, pairs, same in zip(*[batch.column(k) for k in range(1, 6)]):
-                own, sizes, others = (x.values.to_numpy() for x in (own, sizes, others))
-                found.append(_repeats(own, sizes, others, [(p["a"], p["b"]) for p in pairs.as_py()], same.as_py(), run_words))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["doc", "lines"])
-
-    repeats = met.mapInArrow(extend, f"doc {doc_type}, lines array<int>").where(F.size("lines") > 0)
-    return repeats.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+            lines = []
+            for found in batch.column(1):
+                starts, ends = (x.to_numpy() for x in found.values.flatten())
+                size = ends.max() + 1
+                lines.append(np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.list_(pa.int32()))], names=["doc", "lines"])
+
+    return later.mapInArrow(cover, f"doc {doc_type}, lines array<int>")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str, text: str, run_words: int = RUN_WORDS) -> DataFrame:

@@ -80,6 +80,16 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def hash_stretches(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch ``hashes[starts[i]:ends[i]]``; they may overlap and have any length."""
+    n = len(hashes)
+    up, down = (_UP, _DOWN) if n <= BLOCK_BYTES else (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1))
+    sums = np.zeros(n + 1, np.uint64)
+    # The hash of nothing is 0; one more makes it count.
+    np.cumsum((hashes.view(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """The words of rows ``lo`` to ``hi`` of a column.

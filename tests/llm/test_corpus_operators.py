@@ -154,6 +154,29 @@ def test_line_runs_are_kept_once(docs):
     assert found.count() == docs.dropDuplicates().count()
 
 
+def test_repeated_runs_of_short_lines_go_wherever_they_stood_first(spark):
+    """Few different lines, so that each has been seen alone or in other surroundings before most runs."""
+    rng = random.Random(8)
+    known = ["", "", "one", "two words", "all rights reserved", "four words on it", "a line of six short words", " ".join("abcdefghijkl")]
+    texts = ["all rights reserved", "x\ntwo words\ny", "four words on it\nall rights reserved\na line of six short words",
+             "four words on it\nall rights reserved\na line of six short words"]
+    texts += ["\n".join(rng.choice(known) for _ in range(rng.randint(1, 9))) for _ in range(150)]
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = tuple(own[a:b])
+                if len(" ".join(run).split()) >= lines.RUN_WORDS:
+                    if run in seen:
+                        gone |= set(range(a, b))
+                    seen.add(run)
+        expected[doc] = "\n".join(line for k, line in enumerate(own) if k not in gone), len(gone)
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "doc_id", "text").collect()
+    assert expected[3] == ("", 3)
+    assert {r.doc.doc_id: (r.kept_text, r.n_removed) for r in found} == expected
+
+
 def test_benchmark_passages_are_all_found(docs, spark):
     rows = {r.doc_id: r.text for r in docs.collect()}
     items = [(1, " ".join(rows[2].split()[:40]).upper()), (2, "ONE"), (3, rows[61]), (3, rows[61]), (4, ""), (5, None), (None, "x y, z"), (7, "not there at all")]
