@@ -4,7 +4,8 @@ Each half of a vector has a codebook of its own; a pair of codes names a cell
 of their product grid. A vector is filed in the cell nearest to it and looked
 up in the next nearest ones, in the order of distance. How many cells to visit
 is measured: some vectors are compared with all others, and the visits go on
-until the cells hold the wanted share of what that finds. Every candidate is
+until the cells hold the wanted share of what that finds. Where hardly any has a
+neighbour, made-up neighbours at the least cosine stand in. Every candidate is
 verified by its exact cosine.
 """
 
@@ -24,7 +25,11 @@ from fleetlake.llm.frames import keep_table
 #: Distinct vectors that the codebooks are fitted to, at most; all vectors are indexed.
 SAMPLE = 20_000
 #: Vectors compared with all others to measure the recall.
-TRIALS = 200
+TRIALS = 1000
+#: Trial vectors that must have neighbours for these to tell the recall.
+LEAST_TRIALS = 30
+#: Made-up neighbours of each trial vector where fewer have any.
+MADE_UP = 10
 #: Share of the true neighbours that the visited cells must hold.
 RECALL = 0.9999
 #: Vectors wanted in a cell; the codebooks grow with the table.
@@ -62,6 +67,12 @@ class Grid:
         order = np.argsort(sums, axis=1, kind="stable")[:, :self.visits]
         return (one[rows, i[order]] * second.shape[1] + two[rows, j[order]]).astype(np.int64)
 
+    def visits_to(self, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many cells each vector visits until it comes to that of the other in its row."""
+        first, second = self.distances(vectors)
+        a, b = (d.argmin(axis=1) for d in self.distances(others))
+        return np.array([np.searchsorted(np.sort(y), x[i] + y[j] - x).sum() + 1 for x, y, i, j in zip(first, second, a, b)])
+
 
 def _unit(column: pa.Array) -> np.ndarray:
     """The vectors of a list column, scaled to length one in double precision."""
@@ -83,6 +94,20 @@ def _codebook(points: np.ndarray, size: int) -> np.ndarray:
     return codes
 
 
+def _made_up_visits(grid: Grid, vectors: np.ndarray, least: float) -> int:
+    """The cells to visit so that they hold ``RECALL`` of neighbours made up in random directions, at the cosine ``least``."""
+    rng = np.random.default_rng(7)
+    visits = []
+    for _ in range(MADE_UP):
+        away = rng.normal(size=vectors.shape)
+        away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+        away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+        near = least * vectors + np.sqrt(1 - least ** 2) * away
+        # Two vectors meet when either visits the other's cell.
+        visits.append(np.minimum(grid.visits_to(vectors, near), grid.visits_to(near, vectors)))
+    return int(np.quantile(np.concatenate(visits), RECALL, method="higher"))
+
+
 def _measured_visits(points: DataFrame, grid: Grid, trials: pa.Table, least: float) -> int:
     """The cells to visit so that they hold ``RECALL`` of all neighbours of the trial vectors."""
     queries, labels, nodes = _unit(trials["vector"].combine_chunks()), trials["label"].to_numpy(), trials["node"].to_numpy()
@@ -91,7 +116,7 @@ def _measured_visits(points: DataFrame, grid: Grid, trials: pa.Table, least: flo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks: dict[tuple[int, int], int] = {}
-        found: dict[int, int] = {}
+        found: dict[tuple[int, int], int] = {}
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -103,14 +128,19 @@ def _measured_visits(points: DataFrame, grid: Grid, trials: pa.Table, least: flo
                 if (q, cell) not in ranks:
                     a, b = divmod(cell, second.shape[1])
                     ranks[q, cell] = int(np.searchsorted(ordered[q], first[q, a] + second[q, b] - first[q]).sum()) + 1
-                found[ranks[q, cell]] = found.get(ranks[q, cell], 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], names=["rank", "n"])
-
-    counts = points.select("node", "label", "vector").mapInArrow(run, "rank bigint, n bigint").groupBy("rank").agg(F.sum("n").alias("n")).orderBy("rank").collect()
-    if not counts:
-        return 1
-    reached = np.cumsum([c.n for c in counts])
-    return counts[int(np.searchsorted(reached, RECALL * reached[-1]))].rank
+                found[q, ranks[q, cell]] = found.get((q, ranks[q, cell]), 0) + 1
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ([q for q, _ in found], [rank for _, rank in found], list(found.values()))],
+                                         names=["query", "rank", "n"])
+
+    counts = points.select("node", "label", "vector").mapInArrow(run, "query bigint, rank bigint, n bigint").groupBy("rank").agg(
+        F.sum("n").alias("n"), F.collect_set("query").alias("queries")).orderBy("rank").collect()
+    visits = 1
+    if counts:
+        reached = np.cumsum([c.n for c in counts])
+        visits = counts[int(np.searchsorted(reached, RECALL * reached[-1]))].rank
+    if len({q for c in counts for q in c.queries}) < LEAST_TRIALS:
+        visits = max(visits, _made_up_visits(grid, queries, least))
+    return visits
 
 
 def build_grid(points: DataFrame, least: float) -> Grid:

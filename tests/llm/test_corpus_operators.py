@@ -290,6 +290,20 @@ def test_vectors_link_by_cosine_within_their_label(spark):
     assert all((found[i].n_links, found[i].component) == (0, i) for i in range(900, 906))
 
 
+def test_enough_cells_are_visited_where_no_trial_vector_has_a_neighbour(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (vectors @ vectors.T - np.eye(2000)).max() < 0.93
+    points = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "node bigint, label bigint, vector array<double>")
+    grid = embeddings.build_grid(points, 0.93)
+    near = vectors + 0.35 * rng.normal(size=vectors.shape) / 32 ** 0.5
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    ours, theirs = grid.nearest(vectors), grid.nearest(near)
+    met = (ours == theirs[:, :1]).any(axis=1) | (theirs == ours[:, :1]).any(axis=1)
+    assert met[(vectors * near).sum(axis=1) >= 0.93].mean() >= 0.99
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([(1, None, 1)], "vec_id bigint, embedding array<float>, label int")
     assert [tuple(r) for r in embeddings.near_duplicate_vectors(table, "vec_id", "embedding", "label").collect()] == [(1, 0, 1)]
