@@ -4,7 +4,7 @@ Mail and network addresses, card and phone numbers are found by pattern. A word
 that the corpus mostly uses next to one of them reveals it even when the
 address itself is gone. How much it reveals is estimated from the corpus: the
 information that the word carries about the address. Words above the disclosure
-threshold are marked as well.
+threshold are marked as well, in every text that holds them.
 
 Everything here is made of built-in column functions.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.frames import quoted
+from fleetlake.llm.frames import keep_table, quoted
 
 # Possessive repetition and the look behind a run of equal characters keep the
 # patterns from trying the same text again from every position.
@@ -57,7 +57,7 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def places(text: Column, pattern: str) -> Column:
+def places(text: Column, pattern: str | Column) -> Column:
     """All matches from left to right, with start and end in characters."""
     none = "named_struct('at', 0, 'found', cast(array() as array<struct<start:int,end:int,value:string>>))"
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -70,7 +70,7 @@ def places(text: Column, pattern: str) -> Column:
             done["found"], F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))))).alias("found"))
 
     found = F.aggregate(pieces, F.expr(none), add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.expr(none)["found"])
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.expr(none)["found"])
 
 
 def addresses(text: Column, kind: str) -> Column:
@@ -78,25 +78,37 @@ def addresses(text: Column, kind: str) -> Column:
     return F.filter(places(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
 
 
+def _distinct_words() -> Column:
+    """A row for each different word of the column ``text``, in lower case."""
+    return F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+")))
+
+
 def _disclosing(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Words near addresses that disclose them: (doc, mark, terms with start and end)."""
-    entities = found.select("doc", "mark", "text", F.explode(F.concat(*PATTERNS)).alias("entity"))
+    """The words that disclose an address, in the column ``term``."""
+    entities = found.select("doc", "text", F.explode(F.concat(*PATTERNS)).alias("entity"))
     begin = F.greatest(F.lit(0), F.col("entity.start") - REACH)
-    near = entities.select("doc", "mark", F.lower("entity.value").alias("entity"), begin.alias("begin"), F.col("entity.start").alias("start"), F.col("entity.end").alias("end"),
+    near = entities.select("doc", F.lower("entity.value").alias("entity"), begin.alias("begin"), F.col("entity.start").alias("start"), F.col("entity.end").alias("end"),
                            F.substring("text", begin + 1, F.col("entity.end") + REACH - begin).alias("context"))
-    words = near.select("doc", "mark", "entity", "start", "end", "begin", F.xxhash64("context").alias("context"), F.explode(places(F.col("context"), r"\p{L}++")).alias("word")).select(
-        "doc", "mark", "entity", "context", F.lower("word.value").alias("term"),
+    words = near.select("doc", "entity", "start", "end", "begin", F.xxhash64("context").alias("context"), F.explode(places(F.col("context"), r"\p{L}++")).alias("word")).select(
+        "doc", "entity", "context", F.lower("word.value").alias("term"),
         (F.col("word.start") + F.col("begin")).alias("from"), (F.col("word.end") + F.col("begin")).alias("to"), "start", "end").where("to <= start OR from >= end")
     # Copies of one passage are one context, or every word of a copied text would seem to reveal its addresses.
     together = words.groupBy("term", "entity").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("together")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    known = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    known = texts.select(_distinct_words().alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     holders = words.groupBy("entity").agg(F.countDistinct("doc").alias("holders"))
     total = F.broadcast(texts.agg(F.count("*").alias("total")))  # one row
     share = F.col("together") / F.greatest("n", "together")
-    telling = (together.join(known, "term").join(holders, "entity").join(total)
-               .where((share >= DISCLOSURE) & (F.log2(share * F.col("total") / F.col("holders")) >= LEAST_BITS)).select("term", "entity"))
-    return words.join(telling, ["term", "entity"]).groupBy("doc", "mark").agg(
-        F.array_sort(F.collect_set(F.struct(F.col("from").alias("start"), F.col("to").alias("end"), F.col("term").alias("value")))).alias("term"))
+    return (together.join(known, "term").join(holders, "entity").join(total)
+            .where((share >= DISCLOSURE) & (F.log2(share * F.col("total") / F.col("holders")) >= LEAST_BITS)).select("term").distinct())
+
+
+def _occurrences(text: Column, terms: Column) -> Column:
+    """Where the whole words ``terms`` stand in the text, outside the addresses found there."""
+    # Words are letters only, so they need no escapes. Folding case also matches a few letters that lower case keeps apart.
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
+    words = F.transform(places(text, pattern), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value")))
+    return F.filter(words, lambda w: F.array_contains(terms, w["value"]) & ~F.exists(
+        F.concat(*PATTERNS), lambda m: (m["start"] < w["end"]) & (w["start"] < m["end"])))
 
 
 def find_personal_data(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -104,17 +116,20 @@ def find_personal_data(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     Returns ``doc`` (the key), ``mark`` (a hash of the text) and a list of
     (start, end, value) for each kind of ``PATTERNS`` and for ``term``, the
-    words that disclose an address near them. Positions count characters from
+    words that disclose an address, wherever they stand. Positions count characters from
     0; ends are exclusive. Null texts are empty. Repeated and null keys are
     kept, a row for each input row.
     """
-    rows = docs.select(F.col(quoted(key)).alias("doc"), F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
-    found = rows.select("doc", "text", F.xxhash64("text").alias("mark"), *[addresses(F.col("text"), kind).alias(kind) for kind in PATTERNS])
-    held = found.where(" OR ".join(f"size({kind}) > 0" for kind in PATTERNS))
-    terms = _disclosing(held, rows).withColumnsRenamed({"doc": "term_doc", "mark": "term_mark"})
-    same = F.col("doc").eqNullSafe(F.col("term_doc")) & (F.col("mark") == F.col("term_mark"))
+    rows = docs.select(F.col(quoted(key)).alias("doc"), F.coalesce(F.col(quoted(text)), F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
+    kinds = [addresses(F.col("text"), kind).alias(kind) for kind in PATTERNS]
+    held = rows.select("doc", "text", *kinds).where(" OR ".join(f"size({kind}) > 0" for kind in PATTERNS))
+    # Both tables are mostly small. Once written their size is known, and the texts need not be shuffled to meet them.
+    terms = keep_table(_disclosing(held, rows), "disclosing-terms")
+    holding = keep_table(rows.select("mark", _distinct_words().alias("term")).join(terms, "term")
+                         .groupBy("mark").agg(F.collect_set("term").alias("terms")), "disclosing-texts")
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
-    return found.drop("text").join(terms, same, "left").select("doc", "mark", *PATTERNS, F.coalesce("term", none).alias("term"))
+    return rows.join(holding, "mark", "left").select("doc", "mark", "text", "terms", *kinds).select(
+        "doc", "mark", *PATTERNS, F.when(F.col("terms").isNull(), none).otherwise(_occurrences(F.col("text"), F.col("terms"))).alias("term"))
 
 
 def redact(text: Column, spans: Column) -> Column:

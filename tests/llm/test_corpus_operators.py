@@ -377,6 +377,17 @@ def test_a_word_that_gives_an_address_away_is_found(spark):
     assert text.select(privacy.redact(F.col("text"), label)).first()[0] == "write to [email] now"
 
 
+def test_a_word_that_gives_an_address_away_is_found_where_the_address_is_gone(spark):
+    """The name and the address are made up."""
+    texts = [f"note {k} from zorblin about {k * 7} things, write to zz@example.org please {k}" + " far" * 40 + " Zorblin" for k in range(6)]
+    texts += ["Zorblin, or zorblins? é ZORBLIN!", None] + ["a note about things, please, not far"] * 300
+    rows = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text").collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        expected = [m.span() for m in re.finditer(r"\bzorblin\b", texts[row.doc] or "", re.IGNORECASE)]
+        assert [(t.start, t.end) for t in row.term if t.value == "zorblin"] == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(none, ["doc_id"], "text", 4, 4).count() == 0
