@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import contamination, embeddings, lines, packing, passages, privacy, sharding, simhash, substrings, toxicity
+from fleetlake.llm import contamination, divergence, embeddings, lines, packing, passages, privacy, sharding, simhash, substrings, toxicity
 from fleetlake.sources.tables import read_table
 
 #: Tokens of a training sequence.
@@ -115,3 +115,8 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
                        F.lit("key").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"),
                        sharding.shard_of(F.col("doc.doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return divergence.audit_sources(read_table(spark, root, "documents"), "text", "lang", "source")
