@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import contamination, divergence, embeddings, lines, packing, passages, privacy, sharding, simhash, substrings, toxicity
+from fleetlake.llm import contamination, conversations, divergence, embeddings, lines, packing, passages, privacy, sharding, simhash, substrings, toxicity
+from fleetlake.llm.frames import keep_table
 from fleetlake.sources.tables import read_table
 
 #: Tokens of a training sequence.
@@ -120,3 +121,18 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that set each one off."""
     return divergence.audit_sources(read_table(spark, root, "documents"), "text", "lang", "source")
+
+
+def conversation_repairs(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """The faults of each conversation, its cheapest repair and a digest of the repaired turns.
+
+    ``known`` lists the ids (``conv_id``) of all conversations; those without ``turns`` have no faults and an empty repair.
+    """
+    columns = ["conv_id", "turn", "role", "text"]
+    found = keep_table(conversations.find_repairs(turns, *columns), "conversation-repairs")
+    digests = conversations.digest_turns(conversations.apply_repairs(turns, *columns, found)).withColumnRenamed("conversation", "repaired")
+    ids = known.select("conv_id").distinct()
+    rows = ids.join(found, F.col("conv_id").eqNullSafe(F.col("conversation")), "left").join(digests, F.col("conv_id").eqNullSafe(F.col("repaired")), "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return rows.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                       F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
