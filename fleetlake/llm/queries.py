@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import contamination, conversations, divergence, embeddings, lines, packing, passages, privacy, sharding, simhash, substrings, toxicity
+from fleetlake.llm import contamination, conversations, divergence, embeddings, lines, packing, passages, privacy, quality, sharding, simhash, substrings, toxicity
 from fleetlake.llm.frames import keep_table
 from fleetlake.sources.tables import read_table
 
@@ -136,3 +136,8 @@ def conversation_repairs(turns: DataFrame, known: DataFrame) -> DataFrame:
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
     return rows.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The flaws of each document, how much it reads like documents labelled good, and whether to keep it."""
+    return quality.judge_texts(read_table(spark, root, "documents"), "doc_id", "text", read_table(spark, root, "labels"), "quality").withColumnRenamed("doc", "doc_id")
