@@ -63,11 +63,11 @@ def count_flaws(rows: DataFrame) -> DataFrame:
         *kept, F.length(F.array_join("words", "")).alias("word_chars"), F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).alias("n_symbols"), F.size("words").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), "words", _pairs(F.col("words"), F.col("words")).alias("pairs"))
     found = found.select(*kept, *counts, _pairs(F.col("pairs"), F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))).alias("triples"))
-    placed = F.array_sort(F.transform("triples", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    placed = F.sort_array(F.transform("triples", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     found = found.select(*kept, *counts, F.when(F.size(F.array_distinct("triples")) < F.size("triples"), placed).alias("placed"))
     # Equal stretches are neighbours now.
     twice = F.filter("placed", lambda x, i: (x["hash"] == F.get("placed", i - 1)["hash"]) | (x["hash"] == F.get("placed", i + 1)["hash"]))
-    found = found.select(*kept, *counts, F.array_sort(F.transform(twice, lambda x: x["at"])).alias("at"))
+    found = found.select(*kept, *counts, F.sort_array(F.transform(twice, lambda x: x["at"])).alias("at"))
     covered = F.zip_with("at", F.slice("at", 2, F.greatest(F.size("at") - 1, F.lit(0))), lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
     repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda n, x: n + x), F.lit(0))
     return found.select(*kept, *[F.col(c).cast("bigint").alias(c) for c in counts], repeated.cast("bigint").alias("n_repeat_words"))
@@ -79,16 +79,18 @@ def is_flawed(n_words: Column, n_repeat_words: Column) -> Column:
 
 
 def _buckets(rows: DataFrame, number: int, *keep: str) -> DataFrame:
-    """A row for each word and pair of neighbours, with its ``bucket``."""
+    """A row for each word with the buckets of the ``word`` and of the ``pair`` it forms with the next; the last one's next is empty."""
     words = rows.select(*keep, _words(F.col("text")).alias("words"))
-    grams = F.concat(F.transform("words", lambda w: F.xxhash64(w)), _pairs(F.col("words"), F.col("words")))
-    return words.select(*keep, F.explode(grams).alias("gram")).select(*keep, F.expr(f"gram & {number - 1}L").alias("bucket"))
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))).alias("next"))
+    hashes = [F.xxhash64("pair.word"), F.xxhash64("pair.word", F.coalesce("pair.next", F.lit("")))]
+    return words.select(*keep, F.explode(pairs).alias("pair")).select(
+        *keep, *[h.bitwiseAND(F.lit(number - 1)).alias(name) for h, name in zip(hashes, ("word", "pair"))])
 
 
 def _ratios(rows: DataFrame, trusted: DataFrame) -> DataFrame | None:
     """How typical each bucket is of trusted text: at most ``MOST_BUCKETS`` rows. None without trusted text."""
     marked = rows.join(trusted, "doc", "left").select("text", F.coalesce("trusted", F.lit(0)).alias("trusted"))
-    counts = keep_table(_buckets(marked, MOST_BUCKETS, "trusted").groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("good")), "gram-counts")
+    counts = keep_table(_buckets(marked, MOST_BUCKETS, "trusted").select(F.explode(F.array("word", "pair")).alias("bucket"), "trusted").groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("good")), "gram-counts")
     total = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     if not total.good:
         return None
@@ -121,9 +123,11 @@ def judge_texts(docs: DataFrame, key: str, text: str, labels: DataFrame, label:
         return judged.drop("mark").withColumns({"score": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
     ratios = keep_table(ratios, "gram-ratios")
     number = ratios.first().number
+    grams = _buckets(rows.withColumn("mark", F.xxhash64("doc", "text")), number, "doc", "mark")
+    for kind in ("word", "pair"):
+        grams = grams.join(F.broadcast(ratios.select(F.col("bucket").alias(kind), F.col("ratio").alias(f"{kind}_ratio"))), kind)
     # Equal rows have one mark; their sums and counts grow alike.
-    grams = _buckets(rows.withColumn("mark", F.xxhash64("doc", "text")), number, "doc", "mark").join(F.broadcast(ratios), "bucket")
-    scores = keep_table(grams.groupBy("doc", "mark").agg((F.sum("ratio") / F.count("*") / STEPS).alias("score")), "text-scores")
+    scores = keep_table(grams.groupBy("doc", "mark").agg((F.sum(F.col("word_ratio") + F.col("pair_ratio")) / (2 * F.count("*")) / STEPS).alias("score")), "text-scores")
     # Rounded, the scores have a bounded number of values, however many documents there are.
     least = scores.join(marked.where("held_back"), "doc").agg(F.percentile(F.round("score", 3), F.lit(LOST)).alias("least")).first().least
     passed = F.lit(True) if least is None else F.coalesce(F.col("score") >= least, F.lit(False))
