@@ -29,8 +29,8 @@ MOST_REPEATED = 50
 
 #: Words and pairs for each bucket, on average: few enough to tell texts apart, enough for steady shares.
 BUCKET_GRAMS = 200
-#: Buckets at most, as the table of ratios is sent to every task (16 bytes each), and at least.
-MOST_BUCKETS, LEAST_BUCKETS = 1 << 21, 1 << 10
+#: Buckets at most, as every task sends its counts of all buckets and gets the table of ratios, and at least.
+MOST_BUCKETS, LEAST_BUCKETS = 1 << 19, 1 << 10
 #: Ratios are kept in this many steps for each unit of the natural logarithm.
 STEPS = 1 << 16
 #: Share of the trusted documents that may fall below the threshold.
