@@ -11,8 +11,9 @@ Decoding follows one rule set for every feed, batch or stream:
   zone means UTC) or epoch seconds, strings a JSON string or else the compact
   JSON text of the value (so ``location`` keeps its array text).
 
-All of it is Spark's ``from_json`` in permissive mode with the options below,
-so decoding stays inside the JVM and needs no Python per row.
+The fields are read by Spark's ``from_json`` in permissive mode with the options
+below, so decoding stays inside the JVM and needs no Python per row. Of ISO-8601
+only date-times with seconds count, with an offset such as +01:00 or +0100.
 """
 
 from __future__ import annotations
@@ -84,16 +85,31 @@ def event_time(value: Column, is_text: Column) -> Column:
             .when(F.abs(seconds) < 10 ** 11, F.timestamp_micros((seconds * 1_000_000).cast("bigint"))))
 
 
-def parse_payload(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``; what is not one JSON object gives NULLs."""
+def parse_payload(text: Column, schema: StructType, is_object: str | None = None) -> Column:
+    """Parse JSON text into a struct of ``schema``; what is not one JSON object gives NULLs.
+
+    ``is_object`` names a further field that tells whether the text is one JSON object.
+    """
     times = [f.name for f in schema.fields if f.dataType.typeName() == "timestamp"]
     raw = StructType([StructField(f.name, StringType() if f.name in times else f.dataType) for f in schema.fields])
 
-    def typed(data: Column) -> Column:
-        return F.struct(*[(event_time(data[c], text.rlike(rf'"{c}"\s*:\s*"')) if c in times else data[c]).alias(c)
-                          for c in schema.names])
+    def typed(both: Column) -> Column:
+        data, payload = both["data"], both["payload"]
+
+        def field(name: str) -> Column:
+            if name not in times:
+                return data[name]
+            # Only the parsed payload tells 5 from "5".
+            return event_time(data[name], F.schema_of_variant(F.try_variant_get(payload, f"$.{name}", "variant")) == "STRING")
+
+        facts = [payload.isNotNull().alias(is_object)] if is_object else []
+        return F.struct(*[field(name).alias(name) for name in schema.names], *facts)
+
+    def read(payload: Column) -> Column:
+        data = F.when(payload.isNotNull(), F.from_json(text, raw, DECODE_OPTIONS))
+        return _once(F.struct(data.alias("data"), payload.alias("payload")), typed)
 
-    return _once(F.when(is_json_object(text), F.from_json(text, raw, DECODE_OPTIONS)), typed)
+    return _once(F.when(F.is_valid_utf8(text), only_value(text, "OBJECT")), read)
 
 
 def decode(envelopes, feed: Feed, keep: tuple[str, ...] = ()):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..feeds import COMMON_SCHEMA, FEEDS, TOPICS, Feed
-from ..functions.payloads import (decode, fault_from_checks, field_checks, is_json_object,
+from ..functions.payloads import (decode, fault_from_checks, field_checks,
                                   parse_payload, parsed_payload, payload_text, unknown_from_keys)
 from ..functions.timefns import MICROS_PER_SECOND, bucket_of, seconds_between
 from .sequences import bucketed, with_running_max_before
@@ -36,12 +36,9 @@ def event_fields(text):
 
 def parse_common(messages: DataFrame) -> DataFrame:
     """id, deviceId and event timestamp of every message of the five feed topics."""
-    text = payload_text("value")
-    parsed = event_fields(text)
-    return (messages.where(F.col("topic").isin(*TOPICS))
-            .select("topic", "partition", "offset",
-                    parsed["id"].alias("id"), parsed["deviceId"].alias("deviceId"),
-                    parsed["timestamp"].alias("timestamp"), is_json_object(text).alias("is_object")))
+    parsed = parse_payload(payload_text("value"), COMMON_SCHEMA, is_object="is_object")
+    return (messages.where(F.col("topic").isin(*TOPICS)).select("topic", "partition", "offset", parsed.alias("data"))
+            .select("topic", "partition", "offset", "data.*"))
 
 
 def classified(messages: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ the lake under a watermark, and answering SQL over the registered lake.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import GPS, VEHICLE, WEATHER
+from ..feeds import FEEDS, GPS, VEHICLE, WEATHER
 from ..functions.payloads import decode, encode, flatten, parse_payload, payload_text
 from ..session import run_folder
 from ..sinks import tables
@@ -46,9 +48,9 @@ def project_flatten_alias(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_json_payload(spark: SparkSession, root: str) -> DataFrame:
-    """Every vehicle lake row as a keyed JSON message (key = event id)."""
-    lake = read_feed(spark, root, VEHICLE)
-    return lake.select(F.lit(VEHICLE.topic).alias("topic"), F.col("id").alias("key"), encode(VEHICLE).alias("value"))
+    """Every row of the five lake tables as a keyed JSON message (key = event id)."""
+    return reduce(DataFrame.unionByName, [read_feed(spark, root, f).select(
+        F.lit(f.topic).alias("topic"), F.col("id").alias("key"), encode(f).alias("value")) for f in FEEDS])
 
 
 def sink_topic_publish(spark: SparkSession, root: str) -> DataFrame:

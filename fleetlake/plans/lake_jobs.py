@@ -7,6 +7,8 @@ storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..feeds import EMERGENCY, FEEDS, GPS, WEATHER
 from ..functions.payloads import encode
 from ..operators import align, incidents
 from ..session import run_folder
-from ..sinks import catalog, dashboard, maintenance, tables, warehouse
+from ..sinks import catalog, changes, dashboard, maintenance, tables, warehouse
 from ..sources.tables import read_feed, read_feeds, read_messages, table_path
 from ..sources.transport import FileTransport
 from ..streaming import state
@@ -31,6 +33,27 @@ def load_warehouse_targets(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.rows_per_date(spark, targets)
 
 
+def load_warehouse_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The lake loaded into two warehouses, then only what the backlog adds, then nothing; rows per date."""
+    run = run_folder(spark, "warehouse-changes")
+    messages, parts = read_messages(spark, root), []
+    for f in FEEDS:
+        lake = read_feed(spark, root, f)
+        landings = {"lake": lake}
+        targets = {name: f"{run}/{name}/{f.name}" for name in ("primary", "backup")}
+        for target in targets.values():
+            changes.load_changes(spark, landings, target)
+        maintenance.backlog_inserts(messages, f, lake).write.parquet(f"{run}/landed/{f.name}")
+        landings["backlog"] = spark.read.parquet(f"{run}/landed/{f.name}")
+        for name, target in targets.items():
+            for _ in range(2):  # the second finds nothing new
+                changes.load_changes(spark, landings, target)
+            parts.append(changes.read_loaded(spark, target).groupBy(warehouse.DATE_COLUMN).agg(
+                F.count("*").alias("rows"), F.count_if(F.col(changes.LANDING) == "backlog").alias("added")).select(
+                F.lit(name).alias("target"), F.lit(f.name).alias("feed"), warehouse.DATE_COLUMN, "rows", "added"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_reading_facts(spark: SparkSession, root: str) -> DataFrame:
     """Aligned readings loaded (twice) into a fact table partitioned by UTC date."""
     run = run_folder(spark, "facts")

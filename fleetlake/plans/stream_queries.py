@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import FEEDS, VEHICLE
+from ..feeds import FEEDS, TOPICS, VEHICLE
 from ..operators import repairs
 from ..session import run_folder
-from ..sources.tables import read_devices, read_routes
+from ..sources.backlog import lay_out
+from ..sources.tables import read_devices, read_messages, read_routes
 from ..sources.transport import FileTransport
-from ..streaming import alerts, jobs, state
-from ..streaming.ingest import ingest, landing_summary, read_lake, start_ingest, watch
+from ..streaming import alerts, gaps, jobs, state
+from ..streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, start_ingest, watch
 
 AVAILABLE_NOW = {"availableNow": True}
 MESSAGE_LOG = "feed_messages.parquet"
@@ -36,6 +37,19 @@ def ingest_feeds_to_lake(spark: SparkSession, root: str) -> DataFrame:
     return landing_summary(spark, layout)
 
 
+def ingest_bounded_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The whole backlog landed in micro-batches of at most a tenth of each topic; rows and batches per feed."""
+    run = run_folder(spark, "bounded-ingest")
+    backlog = lay_out(read_messages(spark, root), TOPICS, f"{run}/backlog", lambda total: F.ceil(total / 10))
+    started = start_ingest(spark, backlog, f"{run}/lake", FEEDS, AVAILABLE_NOW)
+    watch(started)
+    sizes = [(f.topic, p["numInputRows"]) for f, query in zip(FEEDS, started) for p in query.recentProgress if p["numInputRows"]]
+    batches = (spark.createDataFrame(sizes, "feed string, size bigint").groupBy("feed")
+               .agg(F.count("*").alias("batches"), F.max("size").alias("largest_batch")))
+    return (landing_summary(spark, LakeLayout(f"{run}/lake")).select("feed", "rows").join(batches, "feed", "left")
+            .select("feed", "rows", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("batches", "largest_batch")]))
+
+
 def ingest_vehicle_avg_speed(spark: SparkSession, root: str) -> DataFrame:
     """The vehicle topic landed in the lake, then events and mean speed per device."""
     layout = ingest(spark, message_log(root), run_folder(spark, "lake"), (VEHICLE,), AVAILABLE_NOW)
@@ -75,6 +89,13 @@ def route_deviation_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/alerts").drop(state.BATCH)
 
 
+def stream_reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that lack some of their five feeds; those still open at the end count as they stand."""
+    run = run_folder(spark, "reading-gaps")
+    watch([gaps.reading_gaps_stream(spark, message_log(root), f"{run}/readings", f"{run}/checkpoint", AVAILABLE_NOW)])
+    return gaps.read_gaps(spark, f"{run}/readings", still_open=True)
+
+
 def _run(spark: SparkSession, name: str, start) -> str:
     run = run_folder(spark, name)
     out, checkpoint = f"{run}/out", f"{run}/checkpoint"

@@ -46,3 +46,20 @@ def data_file_count(spark: SparkSession, path: str) -> int:
         if not name.startswith(("_", ".")):
             n += 1
     return n
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def order_files(spark: SparkSession, folders: list[str], step_millis: int = 10) -> None:
+    """Give the files of each folder a later modification time than those of the folder before it."""
+    if not folders:
+        return
+    fs, _ = _fs(spark, folders[0])
+    first = None
+    for i, folder in enumerate(folders):
+        for status in fs.listStatus(_fs(spark, folder)[1]):
+            first = first or status.getModificationTime() - step_millis * len(folders)
+            fs.setTimes(status.getPath(), first + i * step_millis, -1)

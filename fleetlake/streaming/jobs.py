@@ -51,18 +51,18 @@ def align_interval_stream(spark: SparkSession, transport, out: str, checkpoint:
                           tolerance_seconds: int = 120) -> StreamingQuery:
     """Vehicle events left-joined to weather events of the same device stamped
     within the tolerance; unmatched vehicle events are emitted with NULLs once
-    the watermark passes their window. Each weather event is offered to the
+    the watermark passes their window. Redelivered events are dropped first. Each weather event is offered to the
     time buckets it can reach, so a busy device's state is spread over tasks."""
     tolerance, width = f"{tolerance_seconds} seconds", tolerance_seconds * MICROS_PER_SECOND
     v = _keyed(_feed_stream(spark, transport, VEHICLE, event_time=False)).select(
         F.col("deviceId"), F.col("id").alias("vehicle_id"), F.col("timestamp").alias("vehicle_timestamp"), "speed",
         bucket_of("timestamp", width).alias("bucket"))
-    v = v.withWatermark("vehicle_timestamp", WATERMARK_DELAY)
+    v = v.withWatermark("vehicle_timestamp", WATERMARK_DELAY).dropDuplicates(["deviceId", "vehicle_timestamp", "vehicle_id"])
     w = _keyed(_feed_stream(spark, transport, WEATHER, event_time=False)).select(
         F.col("deviceId").alias("w_device"), F.col("id").alias("weather_id"),
-        F.col("timestamp").alias("weather_timestamp"), "temperature", "weatherCondition",
-        F.explode(F.array(*[bucket_of("timestamp", width) + d for d in (-1, 0, 1)])).alias("w_bucket"))
-    w = w.withWatermark("weather_timestamp", WATERMARK_DELAY)
+        F.col("timestamp").alias("weather_timestamp"), "temperature", "weatherCondition")
+    w = w.withWatermark("weather_timestamp", WATERMARK_DELAY).dropDuplicates(["w_device", "weather_timestamp", "weather_id"])
+    w = w.withColumn("w_bucket", F.explode(F.array(*[bucket_of("weather_timestamp", width) + d for d in (-1, 0, 1)])))
     cond = F.expr(f"""deviceId = w_device AND bucket = w_bucket AND
         weather_timestamp BETWEEN vehicle_timestamp - INTERVAL {tolerance} AND vehicle_timestamp + INTERVAL {tolerance}""")
     joined = v.join(w, cond, "leftOuter").select(
@@ -81,7 +81,7 @@ def window_alignment_stream(spark: SparkSession, transport, out: str, checkpoint
     parts = []
     for f in FEEDS:
         rows = _keyed(decode(envelopes.where(F.col("topic") == f.topic), f))
-        cols = [F.col("deviceId"), F.col("timestamp"), F.lit(f.name).alias("feed")]
+        cols = [F.col("deviceId"), F.col("timestamp"), F.col("id"), F.lit(f.name).alias("feed")]
         for name, value in WINDOW_LATEST.items():
             typ = FEEDS[[g.name for g in FEEDS].index(name)].field_type(value)
             latest = (F.struct(F.col("timestamp").alias("ts"), F.col("id"), F.col(value).alias("v")) if name == f.name
@@ -89,6 +89,8 @@ def window_alignment_stream(spark: SparkSession, transport, out: str, checkpoint
             cols.append(latest.alias(f"last_{value}"))
         parts.append(rows.select(*cols))
     stacked = reduce(lambda a, b: a.unionByName(b), parts).withWatermark("timestamp", WATERMARK_DELAY)
+    # A redelivered event counts once.
+    stacked = stacked.dropDuplicates(["feed", "deviceId", "timestamp", "id"])
     agg = [F.count_if(F.col("feed") == f.name).alias(f"{f.name}_events") for f in FEEDS]
     agg += [F.max(f"last_{v}")["v"].alias(f"last_{v}") for v in WINDOW_LATEST.values()]
     out_df = (stacked.groupBy("deviceId", F.window("timestamp", duration).alias("w")).agg(*agg)
@@ -112,8 +114,8 @@ def dedupe_stream(spark: SparkSession, transport, feed: Feed, out: str, checkpoi
 def session_stream(spark: SparkSession, transport, out: str, checkpoint: str, trigger=None,
                    gap: str = "15 minutes") -> StreamingQuery:
     """Driving sessions per vehicle as session windows with a ``gap`` silence,
-    appended once the watermark closes them."""
-    v = _keyed(_feed_stream(spark, transport, VEHICLE))
+    appended once the watermark closes them. Redelivered events count once."""
+    v = _keyed(_feed_stream(spark, transport, VEHICLE)).dropDuplicates([*KEY, "id"])
     sessions = (v.groupBy("deviceId", F.session_window("timestamp", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("events"), F.avg("speed").alias("avg_speed"),
                      F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"))

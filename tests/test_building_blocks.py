@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import GPS, VEHICLE, WEATHER
+from fleetlake.feeds import FEEDS, GPS, VEHICLE, WEATHER
 from fleetlake.functions.payloads import parse_payload
 from fleetlake.operators.messages import decode_feed
 from fleetlake.plans import building_blocks as bb
@@ -42,8 +42,9 @@ def _decoded(df, feed, column="value"):
 def test_encoded_events_decode_to_the_lake_rows(spark, table_set):
     root = str(data_dir() / table_set)
     messages = bb.encode_json_payload(spark, root)
-    lake = read_feed(spark, root, VEHICLE)
-    assert _rows(_decoded(messages, VEHICLE), VEHICLE.columns) == _rows(lake, VEHICLE.columns)
+    for feed in FEEDS:
+        own = messages.where(F.col("topic") == feed.topic)
+        assert _rows(_decoded(own, feed), feed.columns) == _rows(read_feed(spark, root, feed), feed.columns)
     ids = messages.select("key", parse_payload(F.col("value"), VEHICLE.schema)["id"].alias("id"))
     assert ids.where(~F.col("key").eqNullSafe(F.col("id"))).count() == 0
 

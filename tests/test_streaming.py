@@ -163,11 +163,11 @@ def test_late_events_land_but_closed_windows_stay_closed(spark, tmp_path):
     windows, window_checkpoint = str(tmp_path / "windows"), str(tmp_path / "windows-checkpoint")
     transport = FileTransport(inbox)
     sent = dt.datetime(2026, 3, 2, 12)
-    # Events made up for the test, offered in four runs; d arrives after its window closed, c twice.
+    # Events made up for the test, offered in four runs; d arrives after its window closed, c twice but counts once.
     runs = [[("a", "10:00:00"), ("b", "10:01:00")], [("c", "10:10:00")],
             [("d", "10:00:30"), ("e", "10:09:00"), ("c", "10:10:00")], [("z", "11:00:00")]]
     expected_lake = [2, 3, 6, 7]
-    expected_windows = [set(), {("10:00", 2)}, {("10:00", 2)}, {("10:00", 2), ("10:08", 1), ("10:10", 2)}]
+    expected_windows = [set(), {("10:00", 2)}, {("10:00", 2)}, {("10:00", 2), ("10:08", 1), ("10:10", 1)}]
     offset = 0
     for events, lake_rows, closed in zip(runs, expected_lake, expected_windows):
         rows = []

@@ -42,6 +42,12 @@ def test_timestamps(spark, written, expected):
     assert (row.at and dt.datetime.fromisoformat(row.at)) == expected
 
 
+@pytest.mark.parametrize("payload", ['{"id":"a","timestamp":1773360000,"meta":{"timestamp":"x"}}', '{"id":"a","time\\u0073tamp":"2026-03-13T00:00:00"}'])
+def test_only_the_field_itself_tells_how_its_time_is_written(spark, payload):
+    row = decode(_messages(spark, [payload.encode()]), GPS).selectExpr("unix_seconds(timestamp) AS at").first()
+    assert row.at == 1773360000
+
+
 def test_a_timestamp_that_is_no_instant_is_a_bad_type(spark):
     full = '{"id":"a","deviceId":"d","timestamp":"%s","speed":1.5,"direction":"N","vehicleType":"car"}'
     messages = _messages(spark, [(full % t).encode() for t in ("2026-03-12T10:00:00", "2026-13-45T99:99:99")])
