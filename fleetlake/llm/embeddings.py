@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -247,8 +248,9 @@ def near_duplicate_vectors(rows: DataFrame, key: str, vector: str, label: str, l
 
     Returns ``key``, ``n_links`` (other vectors linked directly) and
     ``component`` (the smallest key that links reach), a row for each input
-    row. Vectors that are null, zero, of another length than most, or hold null
-    or non-finite components link with nothing, nor do those without a label.
+    row. Vectors that are null, zero, or hold null or non-finite components link
+    with nothing, nor do those without a label. Only vectors of one length are
+    compared; each length is searched by itself.
     Equal vectors are one point of the search. Rows that repeat a key are
     vectors of their own.
     """
@@ -256,14 +258,15 @@ def near_duplicate_vectors(rows: DataFrame, key: str, vector: str, label: str, l
     given = rows.select(F.col(key).alias("key"), F.col(label).cast("bigint").alias("label"), F.col(vector).alias("vector"))
     sized = given.withColumn("norm", norm)
     usable = sized.where("label IS NOT NULL AND norm > 0 AND norm < double('infinity')")
-    usual = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
+    lengths = [r.n for r in usable.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()]
+    if not lengths:
         return given.select(F.col("key").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component"))
-    known = sized.withColumn("node", F.when((F.size("vector") == usual.n) & F.col("label").isNotNull() & (F.col("norm") > 0)
-                                            & (F.col("norm") < float("inf")), F.xxhash64("label", "vector"))).select("key", "label", "vector", "node")
+    known = sized.withColumn("node", F.when(F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf")),
+                                            F.xxhash64("label", "vector"))).select("key", "label", "vector", "node")
     points = keep_table(known.where("node IS NOT NULL").groupBy("node").agg(
         F.min("key").alias("first"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")), "embedding-points")
-    found = keep_table(cell_matches(points, build_grid(points, least), least), "embedding-matches")
+    parts = [points.where(F.size("vector") == n) for n in lengths]
+    found = keep_table(reduce(DataFrame.unionByName, [cell_matches(part, build_grid(part, least), least) for part in parts]), "embedding-matches")
     groups = components(found.where("near IS NOT NULL").select("node", "near"))
     links = found.groupBy("node").agg(F.sum("n").alias("n"))
     rooted = (points.select("node", "first", "copies").join(links, "node", "left").join(groups, "node", "left")

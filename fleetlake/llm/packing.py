@@ -32,21 +32,21 @@ class TextTokenizer:
 
     The library's own merging is slow on texts of many rare words. ``tiktoken``
     merges by the same ranks, which are the ids of the file's vocabulary, and
-    gives the same ids several times faster; texts that it cannot split go
-    through ``tokenizers`` itself.
+    gives the same ids several times faster; texts that it cannot split, or
+    that hold the text of a special token, go through ``tokenizers`` itself.
     """
 
     def __init__(self, content: str):
         self.whole = Tokenizer.from_str(content)
-        self.whole.encode_special_tokens = True
         special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
         ranks = {_token_bytes(token): i for token, i in self.whole.get_vocab().items() if token not in special}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+        self.special = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
 
     def encode(self, text: str) -> list[int]:
-        """The ids of ``text``, without special tokens."""
-        if len(text) >= LONG_SPACE and self.long_space.search(text):
+        """The ids of ``text``, without special tokens around it."""
+        if self.special.search(text) or (len(text) >= LONG_SPACE and self.long_space.search(text)):
             return self.whole.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

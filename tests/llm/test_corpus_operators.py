@@ -252,6 +252,14 @@ def test_tightest_sequence_is_found():
         rooms += [left] if left else []
 
 
+def test_the_text_of_a_special_token_gets_its_id():
+    with open(_tokenizer_file(), encoding="utf-8") as f:
+        tokenizer = packing.TextTokenizer(f.read())
+    plain = Tokenizer.from_file(_tokenizer_file())
+    for text in ("x<|endoftext|>", "<|endoftext|>", "a <|endoftext|> b<|endoftext", "x"):
+        assert list(tokenizer.encode(text)) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_long_white_space_is_tokenised():
     with open(_tokenizer_file(), encoding="utf-8") as f:
         tokenizer = packing.TextTokenizer(f.read())
@@ -304,6 +312,14 @@ def test_enough_cells_are_visited_where_no_trial_vector_has_a_neighbour(spark):
     assert met[(vectors * near).sum(axis=1) >= 0.93].mean() >= 0.99
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 1), (2, [1.0, 2.0, 3.0], 1), (3, [1.0, 2.0, 3.1], 1), (4, [3.0, -2.0, 1.0], 1), (5, [1.0, 2.0, 3.0], 2),
+            (6, [1.0], 1), (7, [2.0], 1), (8, [-1.0], 1), (9, [1.0, 2.0], 1), (10, [1.0, 2.0, 3.0, 0.0], 1), (11, [1.0, 2.0, 3.0, 0.1], 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label bigint")
+    found = embeddings.near_duplicate_vectors(table, "vec_id", "embedding", "label").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4), (5, 0, 5), (6, 1, 6), (7, 1, 6), (8, 0, 8), (9, 0, 9), (10, 1, 10), (11, 1, 10)]
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([(1, None, 1)], "vec_id bigint, embedding array<float>, label int")
     assert [tuple(r) for r in embeddings.near_duplicate_vectors(table, "vec_id", "embedding", "label").collect()] == [(1, 0, 1)]
