@@ -89,7 +89,7 @@ def _buckets(rows: DataFrame, number: int, *keep: str) -> DataFrame:
 
 def _ratios(rows: DataFrame, trusted: DataFrame) -> DataFrame | None:
     """How typical each bucket is of trusted text: at most ``MOST_BUCKETS`` rows. None without trusted text."""
-    marked = rows.join(trusted, "doc", "left").select("text", F.coalesce("trusted", F.lit(0)).alias("trusted"))
+    marked = rows.join(F.broadcast(trusted), "doc", "left").select("text", F.coalesce("trusted", F.lit(0)).alias("trusted"))
     counts = keep_table(_buckets(marked, MOST_BUCKETS, "trusted").select(F.explode(F.array("word", "pair")).alias("bucket"), "trusted").groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("good")), "gram-counts")
     total = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     if not total.good:
@@ -102,12 +102,13 @@ def _ratios(rows: DataFrame, trusted: DataFrame) -> DataFrame | None:
     return folded.select("bucket", F.round(F.log(good / share) * STEPS).cast("bigint").alias("ratio"), F.lit(number).alias("number"))
 
 
-def judge_texts(docs: DataFrame, key: str, text: str, labels: DataFrame, label: str) -> DataFrame:
+def judge_texts(docs: DataFrame, key: str, text: str, labels: DataFrame, label: str, max_trusted: int = 200_000) -> DataFrame:
     """The flaws of every text, how much it reads like trusted text, and whether to keep it.
 
     ``labels`` gives some documents (``key``) a ``label``; 1 makes them trusted.
-    A quarter of those, chosen by a hash of the key, sets the threshold and the
-    others are counted. Returns ``doc`` (the key), the counts of
+    A quarter of those, chosen by a hash of the key, sets the threshold. Of the
+    others at most ``max_trusted`` are counted: so few keys can be sent to every
+    task, and the texts need not be moved. Returns ``doc`` (the key), the counts of
     :func:`count_flaws`, ``base_failed``, ``score`` and ``kept``.
 
     Null texts are empty. Texts without words fail and have no score. Without
@@ -118,7 +119,8 @@ def judge_texts(docs: DataFrame, key: str, text: str, labels: DataFrame, label:
     marked = labels.where(F.col(quoted(label)) == 1).select(F.col(quoted(key)).alias("doc")).where("doc IS NOT NULL").distinct().withColumn(
         "held_back", F.pmod(F.xxhash64("doc", F.lit("threshold")), F.lit(4)) == 0)
     judged = count_flaws(rows.withColumn("mark", F.xxhash64("doc", "text"))).withColumn("base_failed", is_flawed(F.col("n_words"), F.col("n_repeat_words")))
-    ratios = _ratios(rows, marked.where("NOT held_back").select("doc", F.lit(1).alias("trusted")))
+    counted = marked.where("NOT held_back").orderBy(F.xxhash64("doc"), "doc").limit(max_trusted)
+    ratios = _ratios(rows, counted.select("doc", F.lit(1).alias("trusted")))
     if ratios is None:
         return judged.drop("mark").withColumns({"score": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
     ratios = keep_table(ratios, "gram-ratios")
