@@ -16,7 +16,7 @@ from ..feeds import EMERGENCY, FEEDS, GPS, WEATHER
 from ..functions.payloads import encode
 from ..operators import align, incidents
 from ..session import run_folder
-from ..sinks import catalog, changes, dashboard, maintenance, tables, warehouse
+from ..sinks import catalog, changes, dashboard, drift, maintenance, tables, warehouse
 from ..sources.tables import read_feed, read_feeds, read_messages, table_path
 from ..sources.transport import FileTransport
 from ..streaming import state
@@ -94,6 +94,22 @@ def register_lake_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.describe_columns(spark, db, names)
 
 
+def catalog_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Messages landed beside the lake with the fields its schemas lack; how well each column is filled."""
+    run = run_folder(spark, "schema-drift")
+    db = "fleetlake_drift_" + run.rsplit("-", 1)[-1]
+    tables.create_database(spark, db, f"{run}/catalog")
+    messages, rows = read_messages(spark, root), []
+    for f in FEEDS:
+        added = drift.added_columns(messages, f)
+        lost = drift.land_with_added_columns(messages, f, added, f"{run}/{f.table}").first()
+        drift.create_drifted(spark, f"{db}.{f.table}", table_path(root, f.table), f"{run}/{f.table}", f, added)
+        table = spark.table(f"{db}.{f.table}")
+        filled = table.agg(*[F.count(f"`{c}`") for c in table.columns]).first()
+        rows += [(f.table, c.name, c.dataType.simpleString(), c.name in added, filled[i], lost[i]) for i, c in enumerate(table.schema.fields)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, added boolean, filled bigint, conflicts bigint")
+
+
 def merge_backlog_into_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decoded backlog upserted by event id into each lake table; counts per feed."""
     run = run_folder(spark, "merge")
