@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
 from ..functions.geo import with_coordinates
-from ..operators import align, arrivals, incidents, insights, journeys, quality
+from ..operators import align, arrivals, convoys, incidents, insights, journeys, quality
 from ..sources.tables import read_devices, read_feed, read_feeds, read_routes
 
 
@@ -152,6 +152,11 @@ def camera_travel_times(spark: SparkSession, root: str) -> DataFrame:
     return insights.camera_travel_times(camera_passages(spark, root))
 
 
+def vehicles_travelling_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of vehicles that meet at three or more cameras on one day, such as convoys."""
+    return convoys.travelling_together(read_feed(spark, root, TRAFFIC))
+
+
 def weather_by_route_hour(spark: SparkSession, root: str) -> DataFrame:
     """Weather and air quality per assigned route and UTC hour."""
     return insights.weather_by_route_hour(read_feed(spark, root, WEATHER), read_devices(spark, root))
