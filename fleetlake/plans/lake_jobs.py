@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import EMERGENCY, FEEDS, GPS, WEATHER
+from ..feeds import EMERGENCY, FEEDS, GPS, VEHICLE, WEATHER
 from ..functions.payloads import encode
 from ..operators import align, incidents
 from ..session import run_folder
-from ..sinks import catalog, changes, dashboard, drift, maintenance, tables, warehouse
+from ..sinks import catalog, changes, dashboard, drift, maintenance, rollups, tables, warehouse
 from ..sources.tables import read_feed, read_feeds, read_messages, table_path
 from ..sources.transport import FileTransport
 from ..streaming import state
@@ -139,6 +139,13 @@ def refresh_hourly_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.read(spark, f"{run}/hourly")
 
 
+def rollup_from_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles and speeds of every day, week and all time, from stored hourly summaries."""
+    path = f"{run_folder(spark, 'rollup')}/hours"
+    rollups.summarise_hours(read_feed(spark, root, VEHICLE)).write.parquet(path)
+    return rollups.answer_periods(spark.read.parquet(path))
+
+
 def replay_lake_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """The emergency lake table replayed onto its topic as keyed JSON messages,
     read back from the topic (envelope files offline)."""
