@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.frames import annotate, quoted
+from fleetlake.llm.frames import annotate, keep_table, quoted
 from fleetlake.llm.words import ALPHANUMERIC, cut, ranges
 
 #: Words of a benchmark item that, found together, are a match.
@@ -24,6 +24,8 @@ WINDOW = 13
 ITEMS_BYTES = 16 << 20
 #: Words that a shard holds at most, but for one longer document.
 SHARD_WORDS = 4 << 20
+#: Places in a shard and in the items that are compared at once.
+PAIRS = 1 << 21
 
 
 @dataclass
@@ -32,7 +34,8 @@ class Items:
 
     ``windows`` has a row for each distinct window, filled up with -1;
     occurrence ``k`` of window ``w`` in the items, for ``k`` from ``first[w]``
-    to ``first[w + 1]``, is at word ``place[k]`` of item ``item[k]``.
+    to ``first[w + 1]``, is at word ``place[k]`` of item ``item[k]``, between
+    the words ``before[k]`` and ``after[k]`` (-2 where no other window is).
     """
 
     ids: pa.Array
@@ -42,6 +45,8 @@ class Items:
     first: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
 def _prepare(ids: pa.Array, texts: pa.Array) -> Items:
@@ -58,14 +63,16 @@ def _prepare(ids: pa.Array, texts: pa.Array) -> Items:
     lengths = np.minimum(size[starts], WINDOW)
     numbers = np.append(numbers, np.zeros(WINDOW, np.int64))
     windows = np.where(np.arange(WINDOW) < lengths[:, None], numbers[starts[:, None] + np.arange(WINDOW)], -1).astype(np.int32)
+    before = np.where(place[starts] > 0, numbers[starts - 1], -2)
+    after = np.where(place[starts] + WINDOW < size[starts], numbers[starts + lengths], -2)
     windows, of = np.unique(windows.reshape(-1, WINDOW), axis=0, return_inverse=True)
     order = np.argsort(of, kind="stable")
     return Items(ids, vocabulary, windows, (windows >= 0).sum(axis=1), np.searchsorted(of[order], np.arange(len(windows) + 1)),
-                 item[starts][order], place[starts][order])
+                 item[starts][order], place[starts][order], before[order], after[order])
 
 
-def _item_groups(benchmark: DataFrame, item: str, text: str) -> Iterator[Items]:
-    """The items, in groups of bounded size."""
+def _item_groups(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[Items, bool]]:
+    """The items, in groups of bounded size, and whether a group is the last."""
     rows = benchmark.select(F.col(quoted(item)).alias("item"), F.col(quoted(text)).cast("string").alias("text")).where("text IS NOT NULL")
     kind = pa.int64() if rows.schema["item"].dataType.typeName() in ("long", "integer", "short", "byte") else pa.string()
     ids, texts, held = [], [], 0
@@ -74,9 +81,9 @@ def _item_groups(benchmark: DataFrame, item: str, text: str) -> Iterator[Items]:
         texts.append(row.text)
         held += len(row.text.encode())
         if held > ITEMS_BYTES:
-            yield _prepare(pa.array(ids, kind), pa.array(texts, pa.string()))
+            yield _prepare(pa.array(ids, kind), pa.array(texts, pa.string())), False
             ids, texts, held = [], [], 0
-    yield _prepare(pa.array(ids, kind), pa.array(texts, pa.string()))
+    yield _prepare(pa.array(ids, kind), pa.array(texts, pa.string())), True
 
 
 def _suffix_array(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -130,6 +137,31 @@ def _shards(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, np.ndarra
             parts, sizes, held, lo = [], [], 0, words.hi
 
 
+def _ends_of_matches(words: np.ndarray, hit: np.ndarray, at: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last window of each longest match, for windows ``hit`` found at ``at``.
+
+    Both are rows of item, word in the shard less word in the item, word in the
+    shard, and words of the window. Each place in the shard meets each place of
+    its window in the items, a bounded number at a time; only the pairs that no
+    other continues are kept.
+    """
+    uses = np.diff(items.first)[hit]
+    upto = np.cumsum(uses)
+    ends: tuple[list, list] = [np.zeros((4, 0), np.int64)], [np.zeros((4, 0), np.int64)]
+    lo = 0
+    while lo < len(hit):
+        hi = max(lo + 1, int(np.searchsorted(upto, upto[lo] - uses[lo] + PAIRS, "right")))
+        use = ranges(items.first[:-1][hit[lo:hi]], uses[lo:hi])
+        places, length = np.repeat(at[lo:hi], uses[lo:hi]), np.repeat(items.lengths[hit[lo:hi]], uses[lo:hi])
+        for kept, ending in zip(ends, (words[places - 1] != items.before[use], words[places + length] != items.after[use])):
+            own = np.flatnonzero(ending)
+            kept.append(np.stack([items.item[use[own]], places[own] - items.place[use[own]], places[own], length[own]]))
+        lo = hi
+    heads, tails = (np.concatenate(kept, axis=1) for kept in ends)
+    # Along one shift between shard and item, the matches follow each other.
+    return tuple(x[:, np.lexsort((x[2], x[1], x[0]))] for x in (heads, tails))
+
+
 def _matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """By shard: its first row, the words of its rows, and the longest matches found.
 
@@ -146,18 +178,9 @@ def _matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, np.ndarray, n
         low, high = _search(words, suffixes, items, False), _search(words, suffixes, items, True)
         hit = np.repeat(np.arange(len(low)), high - low)
         at = suffixes[ranges(low, high - low)]
-        # Each occurrence in the shard with each occurrence of the window in the items.
-        uses = np.diff(items.first)[hit]
-        use = ranges(items.first[:-1][hit], uses)
-        at, length = np.repeat(at, uses), np.repeat(items.lengths[hit], uses)
-        item, place = items.item[use], items.place[use]
-        # Windows that follow each other in both are one longer match.
-        order = np.lexsort((at, at - place, item))
-        at, length, item, place = at[order], length[order], item[order], place[order]
-        heads = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(at - place) != 0) | (np.diff(at) != 1)])) if len(at) else at
-        tails = np.append(heads[1:], len(at)) - 1 if len(at) else at
-        row = np.searchsorted(begins, at[heads], "right") - 1
-        found = np.stack([row, item[heads], place[heads], at[heads] - begins[row], at[tails] - at[heads] + length[tails]], axis=1)
+        heads, tails = _ends_of_matches(words, hit, at, items)
+        row = np.searchsorted(begins, heads[2], "right") - 1
+        found = np.stack([row, heads[0], heads[2] - heads[1], heads[2] - begins[row], tails[2] - heads[2] + tails[3]], axis=1)
         yield lo, sizes, found[np.lexsort((found[:, 1], found[:, 3], found[:, 0]))]
 
 
@@ -188,9 +211,13 @@ def find_passages(docs: DataFrame, text: str, carry: list[str], benchmark: DataF
     id_type = "bigint" if id_type in ("bigint", "int", "smallint", "tinyint") else "string"
     match = f"array<struct<item:{id_type},item_word:bigint,doc_word:bigint,words:bigint>>"
     spark = docs.sparkSession
-    passes = []
-    for items in _item_groups(benchmark, item, item_text):
-        sent = spark.sparkContext.broadcast(items)
+    found, several, held = None, False, None
+    for items, last in _item_groups(benchmark, item, item_text):
+        if held is not None:
+            # Write what the group before found, so that only one group is held at a time.
+            found = keep_table(found, "passages")
+            held.destroy()
+        sent = held = spark.sparkContext.broadcast(items)
 
         def run(columns: Iterator[pa.Array], sent=sent) -> Iterator[list[pa.Array]]:
             items = sent.value
@@ -211,13 +238,15 @@ def find_passages(docs: DataFrame, text: str, carry: list[str], benchmark: DataF
                     hit[row] = _covered(found[own, 3], found[own, 4])
                 yield [pa.array(sizes), pa.array(hit), matches]
 
-        passes.append((run, sent))
-    found = annotate(docs, text, carry if len(passes) == 1 else [*dict.fromkeys([*carry, text])], f"n_words bigint, n_hit bigint, matches {match}", passes[0][0])
-    for k, (run, _) in enumerate(passes[1:], 2):
-        inner = found.withColumn("whole", F.col("doc")[text])
-        found = annotate(inner, "whole", ["doc", "matches"], f"n_words bigint, n_hit bigint, more {match}", run).select(
-            "doc.doc", "n_words", F.concat("doc.matches", "more").alias("matches"))
-    if len(passes) > 1:
+        several = several or not last
+        columns = f"n_words bigint, n_hit bigint, matches {match}"
+        if found is None:
+            found = annotate(docs, text, [*dict.fromkeys([*carry, text])] if several else carry, columns, run)
+        else:
+            inner = found.withColumn("whole", F.col("doc")[text])
+            found = annotate(inner, "whole", ["doc", "matches"], columns.replace("matches", "more"), run).select(
+                "doc.doc", "n_words", F.concat("doc.matches", "more").alias("matches"))
+    if several:
         found = found.select(F.struct(*[F.col("doc")[c].alias(c) for c in carry]).alias("doc"), "n_words",
                              _union_length(F.col("matches")).alias("n_hit"), "matches")
     items = F.array_distinct(F.filter(F.transform("matches", lambda m: m["item"]), lambda i: i.isNotNull()))

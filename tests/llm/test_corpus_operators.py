@@ -177,6 +177,13 @@ def test_repeated_runs_of_short_lines_go_wherever_they_stood_first(spark):
     assert {r.doc.doc_id: (r.kept_text, r.n_removed) for r in found} == expected
 
 
+def test_a_text_of_many_repeated_lines_keeps_the_first(spark):
+    line = "the same ten words stand on each line of it"
+    docs = spark.createDataFrame([(1, "\n".join([line] * 400_000)), (2, f"a\n\n{line}\nb"), (3, "\n" * 100_000)], "doc_id int, text string")
+    found = {r.doc.doc_id: (r.kept_text, r.n_removed) for r in lines.drop_repeated_lines(docs, "doc_id", "text").collect()}
+    assert found == {1: (line, 399_999), 2: ("a\n\nb", 1), 3: ("\n" * 100_000, 0)}
+
+
 def test_benchmark_passages_are_all_found(docs, spark):
     rows = {r.doc_id: r.text for r in docs.collect()}
     items = [(1, " ".join(rows[2].split()[:40]).upper()), (2, "ONE"), (3, rows[61]), (3, rows[61]), (4, ""), (5, None), (None, "x y, z"), (7, "not there at all")]
@@ -200,6 +207,17 @@ def test_benchmark_passages_are_all_found(docs, spark):
         assert (row.n_words, row.n_hit, set(row["items"])) == (len(own), len(hit), ids)
 
 
+def test_one_word_repeated_many_times_is_one_long_match(spark):
+    """Every place in the text matches every place in the item."""
+    benchmark = spark.createDataFrame([(1, "ha " * 300), (2, "ha " * 20 + "ho")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "ha " * 150_000), (2, "so " + "ha " * 14 + "ho")], "doc_id bigint, text string")
+    found = {r.doc.doc_id: r for r in contamination.find_passages(docs, "text", ["doc_id"], benchmark, "item_id", "text").collect()}
+    assert (found[1].n_words, found[1].n_hit, set(found[1]["items"])) == (150_000, 150_000, {1, 2})
+    assert max(m.words for m in found[1].matches) == 300
+    assert (found[2].n_words, found[2].n_hit, set(found[2]["items"])) == (16, 15, {1, 2})
+    assert (2, 6, 1, 15) in {tuple(m) for m in found[2].matches}
+
+
 def test_benchmark_groups_add_up(docs, monkeypatch):
     benchmark = docs.where("doc_id IN (2, 61, 70)").select("doc_id", "text")
 
