@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import ROUTE_COLUMNS, coordinates, has_arrived, route_progress, segment_distance, step_length
 from ..functions.rows import distinct_events, keyed_events
-from ..functions.timefns import MICROS_PER_HOUR, bucket_of
-from .sequences import bucketed, consecutive_pairs, run_partials
+from ..functions.timefns import MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_of
+from .sequences import B, bucketed, consecutive_pairs, run_partials, with_previous
 
 SESSION_GAP_SECONDS = 15 * 60
 
@@ -195,3 +195,35 @@ def infer_routes(vehicle: DataFrame, devices: DataFrame, routes: DataFrame) -> D
                       F.col("best.route_id").alias("best_route"),
                       F.col("best.mean").alias("best_mean_distance"),
                       (F.col("registered_route") == F.col("best.route_id")).alias("agrees"))
+
+
+def positions_by_minute(vehicle: DataFrame, break_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Where each vehicle was at every full UTC minute, on the straight line between its reports.
+
+    ``gap_seconds`` is the time between the reports before and after the
+    minute, 0 for a report on the minute itself. Silences longer than
+    ``break_seconds`` are breaks in driving and are not filled. Of several
+    reports with one timestamp, that with the greatest id counts.
+    """
+    ev = positioned(keyed_events(vehicle, ["id", "deviceId", "timestamp", "location"])).where(
+        F.col("id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ev = (bucketed(ev, ["deviceId"], bucket_of("timestamp", MICROS_PER_HOUR)).groupBy("deviceId", B, "timestamp")
+          .agg(F.max(F.struct("id", "latitude", "longitude")).alias("at"))
+          .select("deviceId", B, F.unix_micros("timestamp").alias("t"), "at.latitude", "at.longitude"))
+    ev = with_previous(ev, ["deviceId"], ["t"], ["t", "latitude", "longitude"])
+    minute = 60 * MICROS_PER_SECOND
+    gap = F.col("t") - F.col("prev_t")
+    # The minutes after the report before, up to this one; after a break only this one's own.
+    since = F.when(gap <= break_seconds * MICROS_PER_SECOND, F.col("prev_t")).otherwise(F.col("t") - 1)
+    first, last = F.floor(since / minute) + 1, F.floor(F.col("t") / minute)
+    at = F.explode(F.when(first <= last, F.sequence(first, last)))
+    ev = ev.withColumn("gap", gap).withColumn("at", at).withColumn("at", F.col("at") * minute)
+    exact = F.col("at") == F.col("t")
+    share = (F.col("at") - F.col("prev_t")) / F.col("gap")
+
+    def between(name: str):
+        before = F.col(f"prev_{name}")
+        return F.when(exact, F.col(name)).otherwise(before + (F.col(name) - before) * share).alias(name)
+
+    return ev.select("deviceId", F.timestamp_micros("at").alias("minute"), between("latitude"), between("longitude"),
+                     F.when(exact, 0.0).otherwise(F.col("gap") / MICROS_PER_SECOND).alias("gap_seconds"))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from ..feeds import EMERGENCY, FEEDS, GPS, VEHICLE, WEATHER
 from ..functions.payloads import encode
-from ..operators import align, incidents
+from ..operators import align, incidents, roads
 from ..session import run_folder
-from ..sinks import catalog, changes, dashboard, drift, maintenance, rollups, tables, warehouse
+from ..sinks import catalog, changes, clustering, dashboard, drift, maintenance, rollups, tables, warehouse
 from ..sources.tables import read_feed, read_feeds, read_messages, table_path
 from ..sources.transport import FileTransport
 from ..streaming import state
+from .lake_queries import camera_travel_times
 from .message_queries import incident_reports
 
 
@@ -146,6 +147,22 @@ def rollup_from_sketches(spark: SparkSession, root: str) -> DataFrame:
     return rollups.answer_periods(spark.read.parquet(path))
 
 
+def cluster_lake_by_place_and_time(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle table rewritten so that queries for one area or one hour read few files; the ranges of each file."""
+    run = run_folder(spark, "cluster")
+    db = "fleetlake_cluster_" + run.rsplit("-", 1)[-1]
+    tables.create_database(spark, db, f"{run}/catalog")
+    name = f"{db}.{VEHICLE.table}"
+    tables.create_external(spark, name, table_path(root, VEHICLE.table))
+    clustering.cluster(spark, name, f"{run}/{VEHICLE.table}")
+    return clustering.file_ranges(spark.table(name))
+
+
+def fastest_camera_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest way between any two traffic cameras, by the times that vehicles took."""
+    return roads.fastest_paths(camera_travel_times(spark, root), run_folder(spark, "camera-paths"))
+
+
 def replay_lake_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """The emergency lake table replayed onto its topic as keyed JSON messages,
     read back from the topic (envelope files offline)."""

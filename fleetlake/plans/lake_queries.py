@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
 from ..functions.geo import with_coordinates
-from ..operators import align, arrivals, convoys, incidents, insights, journeys, quality
+from ..operators import align, arrivals, convoys, density, incidents, insights, journeys, quality
 from ..sources.tables import read_devices, read_feed, read_feeds, read_routes
 
 
@@ -93,6 +93,11 @@ def device_distance_travelled(spark: SparkSession, root: str) -> DataFrame:
     return journeys.distance_travelled(read_feed(spark, root, VEHICLE))
 
 
+def vehicle_positions_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """All vehicles on one clock: where each was at every full minute, to replay the fleet on a map."""
+    return journeys.positions_by_minute(read_feed(spark, root, VEHICLE))
+
+
 def camera_passages(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive sightings of a vehicle by one camera, collapsed into passages."""
     return journeys.camera_passages(read_feed(spark, root, TRAFFIC))
@@ -157,6 +162,11 @@ def vehicles_travelling_together(spark: SparkSession, root: str) -> DataFrame:
     return convoys.travelling_together(read_feed(spark, root, TRAFFIC))
 
 
+def publish_traffic_density(spark: SparkSession, root: str) -> DataFrame:
+    """An open map of where vehicles drive, without any area that fewer than five of them visited."""
+    return density.traffic_density(read_feed(spark, root, VEHICLE))
+
+
 def weather_by_route_hour(spark: SparkSession, root: str) -> DataFrame:
     """Weather and air quality per assigned route and UTC hour."""
     return insights.weather_by_route_hour(read_feed(spark, root, WEATHER), read_devices(spark, root))
