@@ -1,10 +1,10 @@
 """Streaming jobs run over the message log until it is consumed.
 
-The message log ``<root>/feed_messages.parquet`` is read as an envelope-file
-stream (the offline transport); on a cluster the same builders take a
-``KafkaTransport``. Every run uses ``availableNow``: it processes what is
-there in bounded micro-batches, commits, and stops. Results are read back
-from what the streams wrote.
+The message log ``<root>/feed_messages.parquet``, a file or a folder of files,
+is read as an envelope-file stream (the offline transport); on a cluster the
+same builders take a ``KafkaTransport``. Every run uses ``availableNow``: it
+processes what is there in bounded micro-batches, commits, and stops. Results
+are read back from what the streams wrote.
 """
 
 from __future__ import annotations
@@ -18,17 +18,16 @@ from ..feeds import FEEDS, TOPICS, VEHICLE
 from ..operators import repairs
 from ..session import run_folder
 from ..sources.backlog import lay_out
-from ..sources.tables import read_devices, read_messages, read_routes
+from ..sources.tables import read_devices, read_messages, read_routes, table_path
 from ..sources.transport import FileTransport
 from ..streaming import alerts, gaps, jobs, state
 from ..streaming.ingest import LakeLayout, ingest, landing_summary, read_lake, start_ingest, watch
 
 AVAILABLE_NOW = {"availableNow": True}
-MESSAGE_LOG = "feed_messages.parquet"
 
 
 def message_log(root: str) -> FileTransport:
-    return FileTransport(root.rstrip("/"), glob=MESSAGE_LOG)
+    return FileTransport(table_path(root, "feed_messages"))
 
 
 def ingest_feeds_to_lake(spark: SparkSession, root: str) -> DataFrame:

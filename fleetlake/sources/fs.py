@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder and the name of a file; any other path as it is, without a name."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return fs.makeQualified(p).getParent().toString(), p.getName()
+    return path, None
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder holding any visible file or folder."""
     fs, p = _fs(spark, path)

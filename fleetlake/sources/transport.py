@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from . import fs
+
 ENVELOPE_SCHEMA = StructType([
     StructField("key", BinaryType(), True),
     StructField("value", BinaryType(), True),
@@ -65,29 +67,30 @@ class KafkaTransport:
 
 @dataclass(frozen=True)
 class FileTransport:
-    """Envelope files in a folder, always read from the first. ``glob`` narrows
-    which files are read (a file stream needs a folder, so a single file is
-    picked by its name)."""
+    """Envelope files in a folder, or a single envelope file, always read from
+    the first. ``glob`` narrows which files of the folder are read."""
 
     path: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
     partitions: int = 6
 
-    def _reader(self, reader):
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
-        return reader
+    def _open(self, spark: SparkSession, reader) -> DataFrame:
+        # A file stream needs a folder, so a single file is picked by its name.
+        folder, name = fs.split_file(spark, self.path)
+        glob = name or self.glob
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        return reader.schema(ENVELOPE_SCHEMA).parquet(folder)
 
     def read_stream(self, spark: SparkSession, topics) -> DataFrame:
-        reader = self._reader(spark.readStream.schema(ENVELOPE_SCHEMA))
+        reader = spark.readStream
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.path).where(F.col("topic").isin(*topics))
+        return self._open(spark, reader).where(F.col("topic").isin(*topics))
 
     def read(self, spark: SparkSession, topics) -> DataFrame:
-        reader = self._reader(spark.read.schema(ENVELOPE_SCHEMA))
-        return reader.parquet(self.path).where(F.col("topic").isin(*topics))
+        return self._open(spark, spark.read).where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame) -> None:
         """Append (topic, key, value) rows as envelope files.
