@@ -16,6 +16,7 @@ VALUES = {"string": "text", "double": 12.5, "int": 7}
 #: Each job with the rows that it finds in the log below.
 JOBS = [
     ("ingest_quarantine_bad_payloads", 1),
+    ("repair_quarantined_messages", 1),
 ]
 
 
