@@ -17,6 +17,7 @@ VALUES = {"string": "text", "double": 12.5, "int": 7}
 JOBS = [
     ("ingest_quarantine_bad_payloads", 1),
     ("repair_quarantined_messages", 1),
+    ("stream_align_exact", 5),
 ]
 
 
