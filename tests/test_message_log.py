@@ -18,6 +18,7 @@ JOBS = [
     ("ingest_quarantine_bad_payloads", 1),
     ("repair_quarantined_messages", 1),
     ("stream_align_exact", 5),
+    ("route_deviation_alerts", 1),
 ]
 
 
