@@ -19,6 +19,7 @@ JOBS = [
     ("repair_quarantined_messages", 1),
     ("stream_align_exact", 5),
     ("route_deviation_alerts", 1),
+    ("stream_align_interval", 19),
 ]
 
 
