@@ -20,6 +20,7 @@ JOBS = [
     ("stream_align_exact", 5),
     ("route_deviation_alerts", 1),
     ("stream_align_interval", 19),
+    ("stream_device_event_counts", 5),
 ]
 
 
