@@ -21,6 +21,7 @@ JOBS = [
     ("route_deviation_alerts", 1),
     ("stream_align_interval", 19),
     ("stream_device_event_counts", 5),
+    ("stream_incident_state", 1),
 ]
 
 
