@@ -22,6 +22,7 @@ JOBS = [
     ("stream_align_interval", 19),
     ("stream_device_event_counts", 5),
     ("stream_incident_state", 1),
+    ("stream_late_rows_side_output", 1),
 ]
 
 
