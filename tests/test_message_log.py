@@ -23,6 +23,7 @@ JOBS = [
     ("stream_device_event_counts", 5),
     ("stream_incident_state", 1),
     ("stream_late_rows_side_output", 1),
+    ("stream_journey_sessions", 2),
 ]
 
 
