@@ -24,6 +24,7 @@ JOBS = [
     ("stream_incident_state", 1),
     ("stream_late_rows_side_output", 1),
     ("stream_journey_sessions", 2),
+    ("stream_reading_gaps", 2),
 ]
 
 
