@@ -25,6 +25,7 @@ JOBS = [
     ("stream_late_rows_side_output", 1),
     ("stream_journey_sessions", 2),
     ("stream_reading_gaps", 2),
+    ("stream_window_alignment", 4),
 ]
 
 
