catalog_schema_drift: find new fields in one pass, count conflicts on write

Symptom: The job read the whole message log 15 times: for each of the five feeds once to find new fields, once to land the messages and once more to count conflicts.
Evidence: On the 0.09 GB input the job read 7,175,425 rows for 385,928 messages and 1 million lake rows, in a plan with 20 exchanges.
Fix: New fields of all feeds are found in one pass grouped by topic, and conflicts are counted while the rows are written; the log is now read 6 times.
Effect: at 1 GB of input CPU 1052 -> 817 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.26 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4063 -> 2519 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.25 -> 13.54 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1049 -> 756 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.26 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -101,9 +101,10 @@ def catalog_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     db = "fleetlake_drift_" + run.rsplit("-", 1)[-1]
     tables.create_database(spark, db, f"{run}/catalog")
     messages, rows = read_messages(spark, root), []
+    found = drift.added_columns(messages, FEEDS)
     for f in FEEDS:
-        added = drift.added_columns(messages, f)
-        lost = drift.land_with_added_columns(messages, f, added, f"{run}/{f.table}").first()
+        added = found[f.topic]
+        lost = drift.land_with_added_columns(messages, f, added, f"{run}/{f.table}")
         drift.create_drifted(spark, f"{db}.{f.table}", table_path(root, f.table), f"{run}/{f.table}", f, added)
         table = spark.table(f"{db}.{f.table}")
         filled = table.agg(*[F.count(f"`{c}`") for c in table.columns]).first()
