redelivered_messages: shuffle once, with digests in place of payloads

Symptom: The job shuffled more than the keys and payloads it read: every payload went through two shuffles, each time as least and as greatest value.
Evidence: The distinct count of partitions made Spark add a second exchange; on 385,928 messages (0.03 GB) the job wrote 123 MB of shuffle data.
Fix: Partitions are gathered as a set, which needs one exchange, and copies are compared by SHA-256 digest, so long payloads are no longer sorted or shuffled.
Effect: at 1 GB of input CPU 204 -> 178 s, shuffle 1.26 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 210 -> 0 MB; at 6 GB of input CPU 617 -> 463 s, shuffle 7.61 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 0 MB; with hot keys, at 1 GB of input CPU 196 -> 171 s, shuffle 1.26 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 210 -> 0 MB.

@@ -88,14 +88,16 @@ def redelivered(messages: DataFrame) -> DataFrame:
     """(topic, key) pairs held by more than one message, with where and when.
 
     Byte-identical copies are detected by comparing the least and greatest
-    value, which aggregates partially instead of collecting values.
+    SHA-256 digest, so payloads of any length stay out of the shuffle. A key's
+    partitions are gathered as a set, as few as its topic has: a distinct count
+    would shuffle all rows a second time.
     """
     keyed = messages.where(F.col("key").isNotNull()).select(
-        "topic", payload_text("key").alias("key"), "partition", "value", "timestamp")
+        "topic", payload_text("key").alias("key"), "partition", F.unhex(F.sha2("value", 256)).alias("digest"), "timestamp")
     return (keyed.groupBy("topic", "key")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.countDistinct("partition").alias("partitions"),
-                 (F.min("value") == F.max("value")).alias("same_value"),
+                 F.size(F.collect_set("partition")).cast("bigint").alias("partitions"),
+                 (F.min("digest") == F.max("digest")).alias("same_value"),
                  F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
             .where(F.col("copies") > 1))
 

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlake.feeds import FEEDS
+from fleetlake.operators import messages
 from fleetlake.plans import lake_jobs, lake_queries, message_queries
+from fleetlake.sources.transport import ENVELOPE_SCHEMA
 
 from . import brute_force_decoder as ref
 from .conftest import data_dir, table_sets
@@ -121,3 +123,17 @@ def test_device_latency_matches_brute_force(spark, table_set):
         target = math.ceil(0.5 * len(values))
         ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, r.median_delay_seconds)]
         assert any(abs(k - target) <= 0.01 * len(values) + 1 for k in ranks), (key, r.median_delay_seconds)
+
+
+def test_redelivered_messages_are_shuffled_once_without_their_payloads(spark):
+    # Messages made up for the test: equal and differing copies, keys of other topics, missing keys and payloads.
+    at = [dt.datetime(2026, 3, 12, 8, minute) for minute in range(3)]
+    rows = [(b"same", b"x" * 5000, "t", 0, 0, at[1], 0), (b"same", b"x" * 5000, "t", 1, 0, at[0], 0), (b"same", b"x" * 5000, "t", 1, 1, at[2], 0),
+            (b"other", b"x", "t", 0, 1, at[0], 0), (b"other", b"y", "t", 0, 2, at[0], 0), (b"other", b"x", "u", 0, 0, at[0], 0),
+            (b"empty", None, "t", 0, 3, at[0], 0), (b"empty", None, "t", 0, 4, at[1], 0), (None, b"x", "t", 0, 5, at[0], 0), (None, b"x", "t", 0, 6, at[0], 0)]
+    found = messages.redelivered(spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(3))
+    assert {tuple(r)[:5] for r in found.collect()} == {("t", "same", 3, 2, True), ("t", "other", 2, 1, False), ("t", "empty", 2, 1, None)}
+    assert {r.key: (r.last_ts - r.first_ts).seconds for r in found.collect()} == {"same": 120, "other": 0, "empty": 60}
+    plan = messages.redelivered(spark.createDataFrame(rows, ENVELOPE_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "min(value" not in plan
