@@ -39,10 +39,14 @@ def dedupe(df: DataFrame, out_path: str) -> None:
 
 
 def backlog_candidates(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's decoded messages with an id, the first by (partition, offset) per id."""
-    decoded = decode_feed(messages, feed).where(F.col("id").isNotNull())
-    first = decoded.groupBy("id").agg(F.min(F.struct("partition", "offset", *[c for c in feed.columns if c != "id"]))
-                                      .alias("m"))
+    """The feed's decoded messages with an id, the first by (partition, offset) per id.
+
+    Messages without an id drop out through the aggregate, not through a filter
+    on the id, which would parse each payload a second time.
+    """
+    event = F.struct("partition", "offset", *[c for c in feed.columns if c != "id"])
+    first = (decode_feed(messages, feed).groupBy("id").agg(F.min(F.when(F.col("id").isNotNull(), event)).alias("m"))
+             .where(F.col("m").isNotNull()))
     return first.select(*[F.col("id") if c == "id" else F.col(f"m.{c}").alias(c) for c in feed.columns])
 
 

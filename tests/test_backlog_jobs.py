@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, GPS, VEHICLE
 from fleetlake.plans import lake_jobs, message_queries, stream_queries
-from fleetlake.sinks import changes
+from fleetlake.sinks import changes, maintenance
 from fleetlake.sources import backlog, fs
 from fleetlake.sources.tables import read_feed, read_messages
 from fleetlake.sources.transport import ENVELOPE_SCHEMA, FileTransport
@@ -135,6 +135,20 @@ def test_a_load_takes_only_new_landings_and_repairs_a_broken_one(spark, tmp_path
     assert fs.exists(spark, f"{target}/landing=b/_SUCCESS")
 
 
+def test_backlog_inserts_parse_each_message_once(spark):
+    rows = [_message(VEHICLE, 1, 5), _message(VEHICLE, 1, 4), _message(VEHICLE, 2, 6), _message(GPS, 3, 0)]
+    # Payloads made up to have no id: none given, null, and damaged text.
+    rows += [(None, value, VEHICLE.topic, 0, 7 + i, START, 0) for i, value in enumerate([b'{"speed": 9}', b'{"id": null, "speed": 9}', b'{"id": "x"', None])]
+    messages = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    lake = spark.createDataFrame([(f"{VEHICLE.name}-2",), (None,)], "id string").select(*[F.col(c) if c == "id" else F.lit(None).cast(VEHICLE.field_type(c)).alias(c) for c in VEHICLE.columns])
+    candidates = maintenance.backlog_candidates(messages, VEHICLE)
+    assert sorted((r.id, r.speed) for r in candidates.collect()) == [(f"{VEHICLE.name}-1", 1.0), (f"{VEHICLE.name}-2", 2.0)]
+    inserts = maintenance.backlog_inserts(messages, VEHICLE, lake)
+    assert [(r.id, r.speed) for r in inserts.collect()] == [(f"{VEHICLE.name}-1", 1.0)]
+    plan = inserts._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("from_json" in step for step in plan.splitlines()) == 1
+
+
 @pytest.mark.parametrize("table_set", table_sets())
 def test_incremental_loads_equal_a_full_load(spark, table_set):
     from fleetlake.sinks.maintenance import backlog_inserts
